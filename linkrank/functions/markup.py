@@ -22,7 +22,7 @@ LINK_PATTERN = r"\[\[(.*?)\]\]"
 
 # Characters that make a line blank: tab, newline, vertical tab, form feed,
 # carriage return and space (U+0009 to U+000D and U+0020).
-BLANK_PATTERN = r"^[\t\n\u000B\f\r ]+$"
+BLANK_PATTERN = r"^[\t\n\u000B\f\r ]+\z"
 
 
 def _col(c: str | Column) -> Column:

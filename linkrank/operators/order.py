@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from linkrank.session import materialize
 
-# Rank descending, ties by title in code point order (UTF-8 byte order).
-RANK_ORDER = [F.desc("rank"), F.asc("title")]
+
+def rank_order() -> list[F.Column]:
+    """Rank descending, ties by title in code point order (UTF-8 byte order)."""
+    return [F.desc("rank"), F.asc("title")]
 
 
 def sorted_with_positions(ranks: DataFrame, reliable: bool = True) -> DataFrame:
@@ -22,7 +24,7 @@ def sorted_with_positions(ranks: DataFrame, reliable: bool = True) -> DataFrame:
     not by the data. The result stays in position order partition by
     partition, which writers rely on.
     """
-    tagged = ranks.select("title", "rank").orderBy(*RANK_ORDER).select(
+    tagged = ranks.select("title", "rank").orderBy(*rank_order()).select(
         "title",
         "rank",
         F.spark_partition_id().alias("part"),
@@ -57,9 +59,9 @@ def top_ranks(ranks: DataFrame, k: int = 100) -> DataFrame:
     Runs as a per-task top-k followed by a merge of at most ``k`` rows per
     task, so no full sort happens. Ties at the cut go to the smaller title.
     """
-    best = ranks.select("title", "rank").orderBy(*RANK_ORDER).limit(k)
+    best = ranks.select("title", "rank").orderBy(*rank_order()).limit(k)
     # At most k rows reach this window.
-    place = Window.orderBy(*RANK_ORDER)
+    place = Window.orderBy(*rank_order())
     return best.select(
         F.row_number().over(place).cast("long").alias("position"), "title", "rank"
     )
@@ -71,7 +73,7 @@ def top_per_group(ranks: DataFrame, group: str, k: int) -> DataFrame:
     Spark inserts a partial per-task limit before the shuffle, so a group
     holding most pages sends at most ``k`` rows from each task.
     """
-    place = Window.partitionBy(group).orderBy(*RANK_ORDER)
+    place = Window.partitionBy(group).orderBy(*rank_order())
     return (
         ranks.withColumn("position", F.row_number().over(place))
         .where(F.col("position") <= F.lit(k))
