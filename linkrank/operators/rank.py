@@ -112,19 +112,24 @@ def prepare_graph(
 ) -> RankGraph:
     """Build and materialise the per-round inputs from collapsed pages.
 
-    The titles are stored on their own so that a round reads no link lists.
+    Only the titles and the resolved edges are stored, each partitioned on
+    its join key; the link lists themselves are not needed by the rounds.
     """
     spark = pages.sparkSession
     parts = partitions or default_partitions(spark)
-    pages = materialize(pages.repartition(parts, "title"), reliable)
-    titles = materialize(pages.select("title"), reliable)
-    edges = materialize(edge_multiplicity(pages).repartition(parts, "src"), reliable)
+    titles = pages.select("title").repartition(parts, "title").sortWithinPartitions("title")
+    titles = materialize(titles, reliable)
+    edges = edge_multiplicity(pages).repartition(parts, "src").sortWithinPartitions("src")
+    edges = materialize(edges, reliable)
     return RankGraph(titles, edges, parts, pages)
 
 
 def spread(graph: RankGraph, ranks: DataFrame, damping: float) -> DataFrame:
     """One round from the previous ``(title, rank)``: the next ``(title, rank)``."""
-    edges = graph.edges
+    # Both sides are hash-partitioned and sorted on the key: a merge join
+    # needs no exchange and no sort, while broadcasting would ship every
+    # edge to every task in every round.
+    edges = graph.edges.hint("merge")
     sent = edges.join(ranks, edges["src"] == ranks["title"]).select(
         edges["dst"],
         ((ranks["rank"] / edges["out_degree"]) * edges["multiplicity"]).alias("contribution"),

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,17 +43,39 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/linkrank-{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def planned_without_adaptive(spark: SparkSession) -> Iterator[None]:
+    """Plan (and run) the enclosed actions without adaptive execution.
+
+    A checkpoint planned adaptively reports no partitioning, so every later
+    join on its key would shuffle it again; planned statically it keeps
+    the hash partitioning of its plan. Only the session setting is touched,
+    and it is restored afterwards.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     With ``reliable`` the rows go to the checkpoint directory, so a lost
     executor costs no recomputation from the source; the hash partitioning
     and ordering of ``df`` are kept, so co-partitioned joins stay
-    shuffle-free. Otherwise the rows are cached in memory and on disk.
+    shuffle-free. Otherwise the rows are cached in memory and on disk
+    (which also keeps the partitioning), and a lost block is recomputed
+    from the lineage.
     """
     if reliable:
-        checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        spark = df.sparkSession
+        checkpoint_dir(spark)
+        with planned_without_adaptive(spark):
+            return df.checkpoint(eager=True)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     cached.count()
     return cached

@@ -22,7 +22,20 @@ def read_page_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def read_dump_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Scan dump line tables as stored, null lines kept as null."""
-    return spark.read.schema(DUMP_LINES).parquet(*_as_list(paths))
+    return spread_lines(spark.read.schema(DUMP_LINES).parquet(*_as_list(paths)))
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Deal lines round-robin over all cores when the scan has fewer tasks.
+
+    A table stored as one big row group is read by one task, which would
+    then do all the markup parsing alone. A large dump is read by many
+    more tasks than there are cores, and is left as it is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
 
 
 def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
