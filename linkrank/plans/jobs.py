@@ -20,9 +20,9 @@ from linkrank.operators.rank import (
     first_round,
     init_ranks,
     initial_rank,
-    iterate,
     prepare_graph,
     rank_records,
+    spread,
 )
 from linkrank.session import materialize
 from linkrank.sources.dump import read_dump_lines
@@ -273,25 +273,25 @@ def _settle(
     damping: float,
     tolerance: float,
     max_rounds: int,
-    checkpoint_every: int,
 ) -> tuple[DataFrame, int]:
     """Run rounds until the largest change drops below ``tolerance``.
 
-    ``ranks`` are the ranks after round ``k`` and ``previous`` those before
-    it. Only the one-number largest change of each round reaches the
-    driver. Ranks are cached each round and checkpointed every
-    ``checkpoint_every`` rounds so the plan stays short.
+    ``ranks`` are the checkpointed ranks after round ``k`` and ``previous``
+    the ranks before it. Every round is checkpointed, so each plan is one
+    round deep and a run survives lost executors. The largest change is a
+    second, light pass joining the two checkpoints on their common title
+    partitioning (no rows move); only that one number reaches the driver.
+    The comparison is kept out of the checkpointed plan on purpose: a
+    checkpoint inherits its plan's size estimate, and feeding a join of two
+    rounds into the next round would square that estimate every round.
     """
     while True:
         change = _round_change(ranks, previous).agg(F.max("change")).first()[0]
         if change is None or change < tolerance or k >= max_rounds:
             return ranks, k
-        if previous.storageLevel.useMemory:
-            previous.unpersist()
         previous = ranks
         k += 1
-        _, nxt = next(iterate(graph, ranks, damping, range(k, k + 1), 0))
-        ranks = materialize(nxt, reliable=(k % checkpoint_every == 0))
+        ranks = materialize(spread(graph, ranks, damping))
 
 
 def rank_to_convergence(
@@ -301,7 +301,6 @@ def rank_to_convergence(
     max_rounds: int = 200,
     damping: float = 0.85,
     partitions: int | None = None,
-    checkpoint_every: int = 10,
 ) -> DataFrame:
     """Repeat rounds until no rank moves by ``tolerance`` or more.
 
@@ -314,8 +313,8 @@ def rank_to_convergence(
     records = materialize(build_link_graph(lines))
     graph = prepare_graph(collapse_duplicate_titles(records), partitions)
     start = graph.titles.select("title", F.lit(initial_rank(n)).alias("rank"))
-    ranks = materialize(first_round(records, n, graph.titles, damping), reliable=False)
-    ranks, k = _settle(graph, start, ranks, 1, damping, tolerance, max_rounds, checkpoint_every)
+    ranks = materialize(first_round(records, n, graph.titles, damping))
+    ranks, k = _settle(graph, start, ranks, 1, damping, tolerance, max_rounds)
     return ranks.select("title", "rank", F.lit(k).cast("int").alias("rounds"))
 
 
@@ -327,7 +326,6 @@ def warm_start_ranks(
     max_rounds: int = 200,
     damping: float = 0.85,
     partitions: int | None = None,
-    checkpoint_every: int = 10,
 ) -> DataFrame:
     """Update ranks for a new dump, starting from an earlier run's ranks.
 
@@ -351,11 +349,9 @@ def warm_start_ranks(
         F.col("saved").isNotNull().alias("warm"),
     )
     start = materialize(start)
-    _, first = next(iterate(graph, start.select("title", "rank"), damping, range(1, 2), 0))
-    ranks = materialize(first, reliable=False)
-    ranks, k = _settle(
-        graph, start.select("title", "rank"), ranks, 1, damping, tolerance, max_rounds, checkpoint_every
-    )
+    start_ranks = start.select("title", "rank")
+    ranks = materialize(spread(graph, start_ranks, damping))
+    ranks, k = _settle(graph, start_ranks, ranks, 1, damping, tolerance, max_rounds)
     return ranks.join(start.select("title", "warm"), "title").select(
         "title", "rank", F.lit(k).cast("int").alias("rounds"), "warm"
     )
