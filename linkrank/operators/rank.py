@@ -114,6 +114,9 @@ def prepare_graph(
 
     Only the titles and the resolved edges are stored, each partitioned on
     its join key; the link lists themselves are not needed by the rounds.
+    ``partitions`` defaults to the session's shuffle partition count; any
+    other count still gives the same ranks, but then every round has to
+    move the titles to meet the partitioning of the sums.
     """
     spark = pages.sparkSession
     parts = partitions or default_partitions(spark)
