@@ -58,18 +58,20 @@ def collapse_duplicate_titles(records: DataFrame) -> DataFrame:
     return records.groupBy("title").agg(F.max("links").alias("links"))
 
 
-def edge_multiplicity(pages: DataFrame) -> DataFrame:
+def edge_multiplicity(pages: DataFrame, titles: DataFrame | None = None) -> DataFrame:
     """The static resolved edge list ``(src, dst, multiplicity, out_degree)``.
 
     ``pages`` are collapsed, so each ``(src, dst)`` pair comes from one
     list; repeats are merged into a count before the resolution join, which
-    then moves one row per pair.
+    then moves one row per pair. ``titles`` may pass an already computed
+    ``(title)`` table of the same pages for that join.
     """
     edges = link_edges(pages)
     pairs = edges.groupBy("src", "dst", "out_degree").agg(
         F.count(F.lit(1)).cast("int").alias("multiplicity")
     )
-    return resolve_links(pairs, pages).select("src", "dst", "multiplicity", "out_degree")
+    known = pages if titles is None else titles
+    return resolve_links(pairs, known).select("src", "dst", "multiplicity", "out_degree")
 
 
 def dangling_pages(pages: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def prepare_graph(
     parts = partitions or default_partitions(spark)
     titles = pages.select("title").repartition(parts, "title").sortWithinPartitions("title")
     titles = materialize(titles, reliable)
-    edges = edge_multiplicity(pages).repartition(parts, "src").sortWithinPartitions("src")
+    edges = edge_multiplicity(pages, titles).repartition(parts, "src").sortWithinPartitions("src")
     edges = materialize(edges, reliable)
     return RankGraph(titles, edges, parts, pages)
 

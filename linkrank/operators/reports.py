@@ -22,6 +22,7 @@ from linkrank.functions.markup import (
 from linkrank.operators.extract import line_problem
 from linkrank.operators.graph import dangling_pages, link_edges, orphan_pages, resolve_links
 from linkrank.operators.order import top_per_group
+from linkrank.session import materialize
 
 
 def duplicate_titles(records: DataFrame) -> DataFrame:
@@ -185,20 +186,40 @@ def dump_file_report(lines: DataFrame) -> DataFrame:
     )
 
 
+# The largest namespace list that is broadcast to every task; a wiki has a
+# few dozen namespaces, so a longer list means the input is not one.
+BROADCAST_NAMESPACES = 10_000
+
+
 def namespace_of(titles: DataFrame, namespaces: DataFrame) -> DataFrame:
     """Add ``ns_id``: the namespace each title belongs to.
 
     A title is in the namespace whose non-empty prefix followed by ':'
-    begins it, case-sensitively, and otherwise in namespace 0. The join is
-    on the text before the title's first ':'; the namespace list is a
-    fixed table of a few dozen rows, which Spark broadcasts by its size.
+    begins it, case-sensitively, and otherwise in namespace 0. Titles
+    without a ':' are in namespace 0; the others join on the text before
+    their first ':'. The namespace list is counted first and broadcast when
+    it is within ``BROADCAST_NAMESPACES`` rows. A longer one is joined by
+    shuffle, with the titles lacking a prefix kept out of that join and
+    adaptive execution splitting the task of a prefix that holds most
+    titles.
     """
     named = namespaces.where(F.col("prefix") != F.lit("")).select(
         F.col("ns_id").alias("_ns"), F.col("prefix").alias("_prefix")
     )
     keyed = titles.withColumn("_key", namespace_prefix_of("title"))
-    joined = keyed.join(named, keyed["_key"] == named["_prefix"], "left")
-    return joined.select(*titles.columns, F.coalesce("_ns", F.lit(0).cast("long")).alias("ns_id"))
+    ns_id = F.coalesce("_ns", F.lit(0).cast("long")).alias("ns_id")
+    if named.count() <= BROADCAST_NAMESPACES:
+        joined = keyed.join(F.broadcast(named), keyed["_key"] == named["_prefix"], "left")
+        return joined.select(*titles.columns, ns_id)
+    # A shuffle join would send every title without a prefix (a null key)
+    # to one task, so those titles are set aside before it.
+    keyed = materialize(keyed)
+    plain = keyed.where(F.col("_key").isNull()).select(
+        *titles.columns, F.lit(0).cast("long").alias("ns_id")
+    )
+    prefixed = keyed.where(F.col("_key").isNotNull())
+    joined = prefixed.join(named, prefixed["_key"] == named["_prefix"], "left")
+    return plain.unionByName(joined.select(*titles.columns, ns_id))
 
 
 def ranks_by_namespace(ranks: DataFrame, namespaces: DataFrame) -> DataFrame:

@@ -75,7 +75,14 @@ def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
         spark = df.sparkSession
         checkpoint_dir(spark)
         with planned_without_adaptive(spark):
-            return df.checkpoint(eager=True)
+            # Writing a checkpoint recomputes its input unless that input is
+            # cached, so the rows are cached for the two passes and released
+            # once the checkpoint files are written.
+            cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                return cached.checkpoint(eager=True)
+            finally:
+                cached.unpersist()
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     cached.count()
     return cached

@@ -35,10 +35,18 @@ def test_scan_reads_only_the_line_column(spark, data_dir):
 
 
 def test_a_round_shuffles_only_its_partial_sums(spark):
-    lines = small_lines(spark)
-    graph = prepare_graph(collapse_duplicate_titles(build_link_graph(lines)))
-    start = graph.titles.selectExpr("title", "0.25D AS rank")
-    plan = plan_text(spread(graph, start, 0.85))
+    # Tiny tables would be broadcast; with broadcasting off the plan is the
+    # one a graph too large to broadcast gets.
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        lines = small_lines(spark)
+        graph = prepare_graph(collapse_duplicate_titles(build_link_graph(lines)))
+        start = graph.titles.selectExpr("title", "0.25D AS rank")
+        plan = plan_text(spread(graph, start, 0.85))
+    finally:
+        spark.conf.set(key, before)
     # One exchange: the partial sums by target. Edges and titles stay in place.
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BroadcastExchange" not in plan
