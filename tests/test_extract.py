@@ -13,6 +13,7 @@ from linkrank.operators.extract import (
     validate_dump_lines,
 )
 
+# Made-up dump lines, several deliberately malformed.
 # (line, expected title or None when the line gives no record, expected links)
 LINES = [
     ('<title>A</title><text xml:space="preserve">[[B]] [[C]]</text>', "A", ["B", "C"]),

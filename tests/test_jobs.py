@@ -10,6 +10,7 @@ from helpers import lines_frame, page_line
 from linkrank.plans import jobs as J
 from linkrank.sources import read_dump_text, read_ranks, write_ranks
 
+# A made-up dump with a repeated title, a tab in a title and noise lines.
 LINES = [
     "<mediawiki>",
     page_line("A", "[[B]] [[C]] [[B]]"),

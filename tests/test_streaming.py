@@ -15,6 +15,7 @@ import brute
 from helpers import page_line
 from linkrank.streaming import jobs as J
 
+# Made-up dump lines for the test; the last page of SECOND is deliberately cut off.
 FIRST = [
     "<mediawiki>",
     page_line("A", "[[B]] [[C]] [[Later]]"),
