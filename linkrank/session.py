@@ -1,14 +1,13 @@
-"""Session helpers: where reliable checkpoints and job scratch data live.
+"""Session helpers: where checkpoints and intermediate tables live.
 
-On a cluster the checkpoint directory must be a shared folder named by
-``spark.checkpoint.dir``; it is read from the session. Only a local-mode
-session without that setting (a laptop or a test) gets a fresh folder of
-its own under the system temporary directory.
+Both go to the folder named by ``spark.checkpoint.dir``. Where the session
+names none, a folder inside its SQL warehouse is used, which every executor
+reaches as well; the rule is the same on a laptop and on a cluster.
 """
 
 from __future__ import annotations
 
-import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -27,12 +26,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder shared by the cluster; "
-                "ranking rounds cut their lineage there"
-            )
-        configured = tempfile.mkdtemp(prefix="linkrank-ckpt-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/linkrank-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -43,22 +38,48 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/linkrank-{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table beside the checkpoints and read it back.
+
+    Later reads skip columns they do not need, survive lost executors, and
+    join as plain scans, which adaptive execution can split on hot keys.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+ADAPTIVE = "spark.sql.adaptive.enabled"
+_static_lock = threading.Lock()
+_static_users: dict[str, tuple[int, str]] = {}
+
+
 @contextmanager
 def planned_without_adaptive(spark: SparkSession) -> Iterator[None]:
     """Plan (and run) the enclosed actions without adaptive execution.
 
     A checkpoint planned adaptively reports no partitioning, so every later
     join on its key would shuffle it again; planned statically it keeps
-    the hash partitioning of its plan. Only the session setting is touched,
-    and it is restored afterwards.
+    the hash partitioning of its plan. Threads may overlap: the setting comes
+    back when the last of them leaves.
     """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    session = spark._jsparkSession.sessionUUID()
+    with _static_lock:
+        users, before = _static_users.get(session, (0, ""))
+        if not users:
+            before = spark.conf.get(ADAPTIVE)
+            spark.conf.set(ADAPTIVE, "false")
+        _static_users[session] = (users + 1, before)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _static_lock:
+            users, before = _static_users.pop(session)
+            if users > 1:
+                _static_users[session] = (users - 1, before)
+            else:
+                spark.conf.set(ADAPTIVE, before)
 
 
 def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
