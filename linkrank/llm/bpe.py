@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from linkrank.llm.tables import read_table, texts_of
+from linkrank.llm.tables import read_table, texts_of, without_gc
 
 NEVER = np.int64(1) << 40
 END = "\0"
@@ -229,7 +229,8 @@ def encode_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
         if key not in _loaded:
             _loaded[key] = WordBpe(shared.value)
         for rows, texts in text_slices(batches, SLICE_BYTES):
-            ids, decoded = zip(*_loaded[key].encode(texts))
+            with without_gc():
+                ids, decoded = zip(*_loaded[key].encode(texts))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary()).cast(pa.string())],
                 ["doc_id", "ids", "decoded"],

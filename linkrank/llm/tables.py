@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,3 +78,13 @@ def tasks_for(spark: SparkSession) -> int:
 def rice_bits(count: int, span: int) -> int:
     """Remainder bits of the Golomb-Rice code that suits ``count`` sorted values below ``span``."""
     return max(0, int(math.log2(max(1.0, 0.69 * span / max(1, count)))))
+
+
+@contextmanager
+def without_gc() -> Iterator[None]:
+    """Spare a worker that keeps large dictionaries the collector's passes over them."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()

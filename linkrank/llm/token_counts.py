@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linkrank.llm.bpe import text_slices, tokenizer_file
-from linkrank.llm.tables import read_table, texts_of
+from linkrank.llm.tables import read_table, texts_of, without_gc
 
 #: Characters of a chunk and, at first, of its overlap with the next.
 CHUNK, OVERLAP = 1 << 16, 256
@@ -97,7 +97,8 @@ def count_tokens(documents: DataFrame, tokenizer_json: str) -> DataFrame:
         if key not in _loaded:
             _loaded[key] = TokenCounter(shared.value)
         for rows, texts in text_slices(batches, SLICE_BYTES):
-            counts = [_loaded[key].count(t.decode()) for t in texts]
+            with without_gc():
+                counts = [_loaded[key].count(t.decode()) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(map(len, texts), pa.int64()), pa.array(counts, pa.int64())],
                 ["doc_id", "n_bytes", "n_tokens"],
