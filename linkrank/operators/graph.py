@@ -29,7 +29,8 @@ def link_edges(records: DataFrame) -> DataFrame:
     with_degree = records.select(
         F.col("title").alias("src"), "links", out_degree_of("links").alias("out_degree")
     )
-    exploded = with_degree.select("src", F.explode("links").alias("dst"), "out_degree")
+    # A plain explode has Spark filter on the links first, which parses every text again.
+    exploded = with_degree.select("src", F.explode_outer("links").alias("dst"), "out_degree")
     return exploded.where(F.col("dst") != F.lit(""))
 
 

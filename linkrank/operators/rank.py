@@ -193,12 +193,13 @@ def rank_records(
         ranks = on_round(1, ranks) or ranks
     if iterations > 1 and checkpoint_every == 1:
         ranks = materialize(ranks, reliable)
-    for k, ranks_k in iterate(
-        graph, ranks, damping, range(2, iterations + 1), checkpoint_every, reliable
-    ):
-        ranks = ranks_k
-        if on_round is not None:
-            ranks = on_round(k, ranks) or ranks
+    for k in range(2, iterations + 1):
+        ranks = spread(graph, ranks, damping)
+        replaced = on_round(k, ranks) if on_round is not None else None
+        if replaced is not None:
+            ranks = replaced
+        elif checkpoint_every and k % checkpoint_every == 0 and k != iterations:
+            ranks = materialize(ranks, reliable)
     return ranks, graph
 
 

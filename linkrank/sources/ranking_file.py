@@ -38,6 +38,8 @@ def write_ranks(
     ``mode`` is a Spark save mode: by default existing output is an error,
     ``"overwrite"`` replaces it.
     """
+    if mode not in ("errorifexists", "error", "overwrite"):
+        raise ValueError(f"a ranking is written whole, not with mode {mode!r}")
     positioned = sorted_with_positions(ranks, reliable)
     lines = ranking_lines(positioned)
     if single_file:

@@ -15,7 +15,8 @@ from linkrank.streaming import jobs as J
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return J.dump_line_stream(spark, tables_dir.rstrip("/"), file_pattern="dump_lines.parquet")
+    # A stream reads folders; as a pattern the path matches a table in one file as well.
+    return J.dump_line_stream(spark, f"{tables_dir.rstrip('/')}/dump_lines.parque[t]")
 
 
 def stream_count_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ accumulated graph table after each batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -210,7 +211,12 @@ def _publish(spark: SparkSession, out: str, batch_id: int) -> None:
 
 def latest_published(spark: SparkSession, out: str) -> int | None:
     """The highest batch id with a published result, or None."""
-    markers = spark.read.schema("batch_id BIGINT").parquet(f"{out}/published")
+    try:
+        markers = spark.read.schema("batch_id BIGINT").parquet(f"{out}/published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
     return markers.agg(F.max("batch_id")).first()[0]
 
 
