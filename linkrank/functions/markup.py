@@ -20,6 +20,15 @@ TITLE_PATTERN = r"<title>(.*?)</title>"
 TEXT_PATTERN = r"<text(.*?)</text>"
 LINK_PATTERN = r"\[\[(.*?)\]\]"
 
+# A redirect page's text: right after the start tag, the redirect word in any
+# ASCII case, spaces if any, and the link to follow.
+REDIRECT_PATTERN = r"^[^>]*>(?i:#redirect) *\[\[(.*?)\]\]"
+
+# Small Greek letters with iota subscript and their one-letter capitals; their
+# full upper case spells two letters.
+IOTA_SMALL = "".join(map(chr, [*range(0x1F80, 0x1F88), *range(0x1F90, 0x1F98), *range(0x1FA0, 0x1FA8), 0x1FB3, 0x1FC3, 0x1FF3]))
+IOTA_CAPITAL = "".join(map(chr, [*range(0x1F88, 0x1F90), *range(0x1F98, 0x1FA0), *range(0x1FA8, 0x1FB0), 0x1FBC, 0x1FCC, 0x1FFC]))
+
 # Characters that make a line blank: tab, newline, vertical tab, form feed,
 # carriage return and space (U+0009 to U+000D and U+0020).
 BLANK_PATTERN = r"^[\t\n\u000B\f\r ]+\z"
@@ -79,6 +88,13 @@ def links_of(line: str | Column = "line") -> Column:
     return links_of_bodies(bodies_of(line))
 
 
+def redirect_of(line: str | Column = "line") -> Column:
+    """Where a redirect page's text points, literally as written; null for other pages."""
+    first_body = F.try_element_at(bodies_of(line), F.lit(1))
+    found = F.regexp_extract_all(first_body, F.lit(REDIRECT_PATTERN), 1)
+    return strip_brackets(F.try_element_at(found, F.lit(1)))
+
+
 def out_degree_of(links: str | Column = "links") -> Column:
     """1-based position of the last non-empty link, 0 when there is none.
 
@@ -117,5 +133,6 @@ def cleaned_target(target: str | Column = "target") -> Column:
     first = F.substring(t, 1, 1)
     # Simple case mapping keeps one character: a letter whose upper case
     # spells several (such as 'ß') stays as it is.
-    upper_first = F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first)
+    capital = F.translate(first, IOTA_SMALL, IOTA_CAPITAL)
+    upper_first = F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(capital)
     return F.concat(upper_first, F.substring(t, 2, 1 << 30))

@@ -42,8 +42,10 @@ def record_titles(records: DataFrame) -> DataFrame:
 def resolve_links(edges: DataFrame, titles: DataFrame) -> DataFrame:
     """Keep edges whose ``dst`` is exactly some page title, byte for byte.
 
-    A left semi join, which adaptive execution splits when one target is
-    linked from most pages. ``out_degree`` is left as counted.
+    A left semi join. Pass ``titles`` read from a stored table: adaptive
+    execution then splits the task of a target that most pages link to, which
+    it cannot do when the titles come straight from a ``distinct`` or from a
+    checkpoint. ``out_degree`` is left as counted.
     """
     return edges.join(titles.select("title"), edges["dst"] == titles["title"], "left_semi")
 
@@ -59,20 +61,19 @@ def collapse_duplicate_titles(records: DataFrame) -> DataFrame:
     return records.groupBy("title").agg(F.max("links").alias("links"))
 
 
-def edge_multiplicity(pages: DataFrame, titles: DataFrame | None = None) -> DataFrame:
+def edge_multiplicity(pages: DataFrame) -> DataFrame:
     """The static resolved edge list ``(src, dst, multiplicity, out_degree)``.
 
     ``pages`` are collapsed, so each ``(src, dst)`` pair comes from one
     list; repeats are merged into a count before the resolution join, which
-    then moves one row per pair. ``titles`` may pass an already computed
-    ``(title)`` table of the same pages for that join.
+    then moves one row per pair. Pages read from a stored table let that join
+    split a hot target.
     """
     edges = link_edges(pages)
     pairs = edges.groupBy("src", "dst", "out_degree").agg(
         F.count(F.lit(1)).cast("int").alias("multiplicity")
     )
-    known = pages if titles is None else titles
-    return resolve_links(pairs, known).select("src", "dst", "multiplicity", "out_degree")
+    return resolve_links(pairs, pages).select("src", "dst", "multiplicity", "out_degree")
 
 
 def dangling_pages(pages: DataFrame) -> DataFrame:

@@ -13,38 +13,45 @@ def rank_order() -> list[F.Column]:
     return [F.desc("rank"), F.asc("title")]
 
 
-def sorted_with_positions(ranks: DataFrame, reliable: bool = True) -> DataFrame:
-    """Globally sort ``(title, rank)`` and number the rows from 1.
+def numbered_in_order(
+    df: DataFrame, order: list[F.Column], within: tuple[str, ...] = (), reliable: bool = True
+) -> DataFrame:
+    """Globally sort ``df`` and number its rows from 1 in a column ``position``.
+
+    ``within`` names columns that ``order`` sorts by first; numbering then
+    starts anew for each of their values, which must not be null.
 
     The sort is range-partitioned over all tasks. Each task then tags its
     rows with its partition id and a row id; the rows are materialised, one
-    count per partition gives each partition's offset, and a position is the
-    offset plus the place within the partition. The offset table has one row
-    per partition, so broadcasting it is bounded by the partition count and
-    not by the data. The result stays in position order partition by
-    partition, which writers rely on.
+    count per partition (and value) gives its offset, and a position is the
+    offset plus the place within the partition. That small table is bounded by
+    the partition count and not by the data, so it is broadcast. The result
+    stays in order partition by partition, which writers rely on.
     """
-    tagged = ranks.select("title", "rank").orderBy(*rank_order()).select(
-        "title",
-        "rank",
+    tagged = df.orderBy(*order).select(
+        *df.columns,
         F.spark_partition_id().alias("part"),
         F.monotonically_increasing_id().alias("row_id"),
     )
     tagged = materialize(tagged, reliable)
-    parts = tagged.groupBy("part").agg(
+    parts = tagged.groupBy("part", *within).agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("rows")
     )
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*within).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(
-        "part", "first_id", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before")
+        "part", *within, "first_id", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before")
     )
-    return tagged.join(F.broadcast(parts), "part").select(
+    return tagged.join(F.broadcast(parts), ["part", *within]).select(
         (F.col("before") + F.col("row_id") - F.col("first_id") + F.lit(1)).alias("position"),
-        "title",
-        "rank",
+        *df.columns,
     )
 
 
+def sorted_with_positions(ranks: DataFrame, reliable: bool = True) -> DataFrame:
+    """``(position, title, rank)``: rank descending, ties by title."""
+    return numbered_in_order(ranks.select("title", "rank"), rank_order(), reliable=reliable)
+
+
 def sort_ranks(ranks: DataFrame, reliable: bool = True) -> DataFrame:
     """Every page with its 1-based position by rank descending, then title.
 

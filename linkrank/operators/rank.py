@@ -36,7 +36,7 @@ from linkrank.operators.graph import (
     edge_multiplicity,
     link_edges,
 )
-from linkrank.session import default_partitions, materialize
+from linkrank.session import default_partitions, materialize, stored
 
 
 def base_of(damping: float) -> float:
@@ -112,23 +112,27 @@ def prepare_graph(
 ) -> RankGraph:
     """Build and materialise the per-round inputs from collapsed pages.
 
-    Only the titles and the resolved edges are stored, each partitioned on
-    its join key; the link lists themselves are not needed by the rounds.
+    The pages are written once as a table, and links are resolved against
+    it under adaptive execution, which splits the task of a target that most
+    pages link to. Titles and resolved edges are then each partitioned on
+    their join key; the rounds do not need the link lists.
     ``partitions`` defaults to the session's shuffle partition count; any
     other count still gives the same ranks, but then every round has to
     move the titles to meet the partitioning of the sums.
     """
     spark = pages.sparkSession
     parts = partitions or default_partitions(spark)
+    pages = stored(pages, "pages")
+    resolved = stored(edge_multiplicity(pages), "edges")
     titles = pages.select("title").repartition(parts, "title").sortWithinPartitions("title")
     titles = materialize(titles, reliable)
-    edges = edge_multiplicity(pages, titles).repartition(parts, "src").sortWithinPartitions("src")
+    edges = resolved.repartition(parts, "src").sortWithinPartitions("src")
     edges = materialize(edges, reliable)
     return RankGraph(titles, edges, parts, pages)
 
 
-def spread(graph: RankGraph, ranks: DataFrame, damping: float) -> DataFrame:
-    """One round from the previous ``(title, rank)``: the next ``(title, rank)``."""
+def receive(graph: RankGraph, ranks: DataFrame) -> DataFrame:
+    """``(title, inbound)``: what each page receives when ``ranks`` are sent along the links."""
     # Both sides are hash-partitioned and sorted on the key: a merge join
     # needs no exchange and no sort, while broadcasting would ship every
     # edge to every task in every round.
@@ -137,8 +141,12 @@ def spread(graph: RankGraph, ranks: DataFrame, damping: float) -> DataFrame:
         edges["dst"],
         ((ranks["rank"] / edges["out_degree"]) * edges["multiplicity"]).alias("contribution"),
     )
-    received = inbound_sums(sent)
-    return damped_ranks(attach_inbound(graph.titles, received), damping)
+    return attach_inbound(graph.titles, inbound_sums(sent))
+
+
+def spread(graph: RankGraph, ranks: DataFrame, damping: float) -> DataFrame:
+    """One round from the previous ``(title, rank)``: the next ``(title, rank)``."""
+    return damped_ranks(receive(graph, ranks), damping)
 
 
 def first_round(records: DataFrame, n: int, titles: DataFrame, damping: float) -> DataFrame:

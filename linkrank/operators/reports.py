@@ -22,7 +22,7 @@ from linkrank.functions.markup import (
 from linkrank.operators.extract import line_problem
 from linkrank.operators.graph import dangling_pages, link_edges, orphan_pages, resolve_links
 from linkrank.operators.order import top_per_group
-from linkrank.session import materialize
+from linkrank.operators.rank import RankGraph
 
 
 def duplicate_titles(records: DataFrame) -> DataFrame:
@@ -186,40 +186,20 @@ def dump_file_report(lines: DataFrame) -> DataFrame:
     )
 
 
-# The largest namespace list that is broadcast to every task; a wiki has a
-# few dozen namespaces, so a longer list means the input is not one.
-BROADCAST_NAMESPACES = 10_000
-
-
 def namespace_of(titles: DataFrame, namespaces: DataFrame) -> DataFrame:
     """Add ``ns_id``: the namespace each title belongs to.
 
     A title is in the namespace whose non-empty prefix followed by ':'
-    begins it, case-sensitively, and otherwise in namespace 0. Titles
-    without a ':' are in namespace 0; the others join on the text before
-    their first ':'. The namespace list is counted first and broadcast when
-    it is within ``BROADCAST_NAMESPACES`` rows. A longer one is joined by
-    shuffle, with the titles lacking a prefix kept out of that join and
-    adaptive execution splitting the task of a prefix that holds most
-    titles.
+    begins it, case-sensitively, and otherwise in namespace 0. A left join on
+    the text before the first ':'; Spark broadcasts the namespace list when
+    its size allows, and otherwise splits the task of a prefix most titles share.
     """
     named = namespaces.where(F.col("prefix") != F.lit("")).select(
         F.col("ns_id").alias("_ns"), F.col("prefix").alias("_prefix")
     )
     keyed = titles.withColumn("_key", namespace_prefix_of("title"))
-    ns_id = F.coalesce("_ns", F.lit(0).cast("long")).alias("ns_id")
-    if named.count() <= BROADCAST_NAMESPACES:
-        joined = keyed.join(F.broadcast(named), keyed["_key"] == named["_prefix"], "left")
-        return joined.select(*titles.columns, ns_id)
-    # A shuffle join would send every title without a prefix (a null key)
-    # to one task, so those titles are set aside before it.
-    keyed = materialize(keyed)
-    plain = keyed.where(F.col("_key").isNull()).select(
-        *titles.columns, F.lit(0).cast("long").alias("ns_id")
-    )
-    prefixed = keyed.where(F.col("_key").isNotNull())
-    joined = prefixed.join(named, prefixed["_key"] == named["_prefix"], "left")
-    return plain.unionByName(joined.select(*titles.columns, ns_id))
+    joined = keyed.join(named, keyed["_key"] == named["_prefix"], "left")
+    return joined.select(*titles.columns, F.coalesce("_ns", F.lit(0).cast("long")).alias("ns_id"))
 
 
 def ranks_by_namespace(ranks: DataFrame, namespaces: DataFrame) -> DataFrame:
@@ -251,6 +231,55 @@ def top_ranks_per_namespace(ranks: DataFrame, namespaces: DataFrame, k: int = 10
     return best.select("ns_id", F.col("position").cast("int"), "title", "rank")
 
 
+def namespace_link_matrix(resolved: DataFrame, namespaces: DataFrame) -> DataFrame:
+    """``(source_ns, target_ns, links)`` for every ordered pair of namespaces.
+
+    Counts resolved link occurrences, 0 where there are none. The report has
+    one row per pair, so its size is the square of the namespace list.
+    """
+    sources = namespace_of(resolved.select(F.col("src").alias("title"), "dst"), namespaces)
+    both = namespace_of(
+        sources.select(F.col("dst").alias("title"), F.col("ns_id").alias("source_ns")), namespaces
+    )
+    counted = both.groupBy("source_ns", F.col("ns_id").alias("target_ns")).agg(
+        F.count(F.lit(1)).alias("links")
+    )
+    listed = namespaces.agg(F.collect_set("ns_id").alias("ids"))
+    pairs = listed.select(F.explode("ids").alias("source_ns"), "ids").select(
+        "source_ns", F.explode("ids").alias("target_ns"), F.lit(0).cast("long").alias("links")
+    )
+    return counted.unionByName(pairs).groupBy("source_ns", "target_ns").agg(F.sum("links").alias("links"))
+
+
+def lost_rank_by_namespace(graph: RankGraph, ranks: DataFrame, namespaces: DataFrame) -> DataFrame:
+    """Per namespace, the rank its pages send along links to missing pages.
+
+    ``ranks`` are what the pages hold before the round looked at. A page sends
+    an equal share along each link slot; amounts are taken before damping.
+    """
+    found = graph.edges.groupBy("src").agg(F.sum("multiplicity").alias("found"))
+    written = graph.pages.select(
+        "title",
+        out_degree_of("links").alias("out_degree"),
+        F.size(F.filter("links", lambda x: x != F.lit(""))).alias("written"),
+    )
+    sending = written.join(ranks, "title").join(found, F.col("title") == F.col("src"), "left")
+    missing = F.col("written") - F.coalesce("found", F.lit(0))
+    lost = F.when(F.col("out_degree") > 0, F.col("rank") * missing / F.col("out_degree")).otherwise(0.0)
+    tagged = namespace_of(sending.select("title", "rank", lost.alias("lost")), namespaces)
+    per_ns = tagged.groupBy("ns_id").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("rank"), F.sum("lost").alias("lost_rank")
+    )
+    return per_ns.join(namespaces.select("ns_id", "prefix"), "ns_id", "left").select(
+        "ns_id",
+        F.coalesce("prefix", F.lit("")).alias("prefix"),
+        "pages",
+        "rank",
+        "lost_rank",
+        (F.col("lost_rank") / F.col("rank")).alias("lost_share"),
+    )
+
+
 def rank_distribution(ranks: DataFrame, base: float = 0.15) -> DataFrame:
     """Pages per doubling bucket above ``base``: ``floor(log2(rank / base))``."""
     bucket = F.floor(F.log2(F.col("rank") / F.lit(base))).cast("int")
@@ -269,7 +298,7 @@ def graph_summary(lines: DataFrame, records: DataFrame, pages: DataFrame) -> Dat
     value)`` rows and turned into one row, with no join between them.
     """
     edges = link_edges(records)
-    resolved = resolve_links(edges, records.select("title").distinct())
+    resolved = resolve_links(edges, pages)
     parts = [
         lines.agg(
             F.count(F.lit(1)).alias("lines"), F.count_if(is_counted_line("line")).alias("n")

@@ -1,7 +1,7 @@
 """Every job of the library as a function of ``(spark, tables_dir)``.
 
 ``tables_dir`` holds the wiki's tables as Parquet: ``dump_lines.parquet``,
-``saved_state.parquet`` and ``namespaces.parquet``. Each function reads
+``later_dump_lines.parquet``, ``saved_state.parquet`` and ``namespaces.parquet``. Each function reads
 what it needs, runs its job and returns the result as a DataFrame. Jobs
 that write files put them in a fresh folder beside the session's
 checkpoints and return what they wrote, read back.
@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.operators import changes as C
 from linkrank.operators import extract as X
 from linkrank.operators import graph as G
 from linkrank.operators import order as O
 from linkrank.operators import rank as R
+from linkrank.operators import reach as W
+from linkrank.operators import redirects as D
 from linkrank.operators import reports as P
 from linkrank.operators import sketches as S
 from linkrank.plans import jobs as J
-from linkrank.session import materialize, scratch_path
+from linkrank.session import scratch_path, stored
 from linkrank.sources.dump import read_dump_lines, read_namespaces, read_page_lines as _read_lines
 from linkrank.sources.ranking_file import read_ranks, write_ranks
 from linkrank.sources.state import read_saved_state, write_graph
@@ -29,6 +32,10 @@ def dump_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/dump_lines.parquet"
 
 
+def later_dump_path(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/later_dump_lines.parquet"
+
+
 def saved_state_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/saved_state.parquet"
 
@@ -42,12 +49,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The extracted records, materialised because callers read them twice."""
-    return materialize(X.build_link_graph(_lines(spark, tables_dir)))
+    """The extracted records, stored because callers read them twice."""
+    return stored(X.build_link_graph(_lines(spark, tables_dir)), "records")
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize(G.collapse_duplicate_titles(X.build_link_graph(_lines(spark, tables_dir))))
+    return stored(G.collapse_duplicate_titles(X.build_link_graph(_lines(spark, tables_dir))), "pages")
 
 
 def _saved_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +65,7 @@ def _saved_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _ranks(spark: SparkSession, tables_dir: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     lines = _lines(spark, tables_dir)
     n = X.page_count(lines)
-    ranks, _ = R.rank_records(materialize(X.build_link_graph(lines)), n, iterations, damping)
+    ranks, _ = R.rank_records(stored(X.build_link_graph(lines), "records"), n, iterations, damping)
     return ranks
 
 
@@ -131,7 +138,7 @@ def link_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _records(spark, tables_dir)
-    return G.resolve_links(G.link_edges(records), G.record_titles(records))
+    return G.resolve_links(G.link_edges(records), stored(G.record_titles(records), "titles"))
 
 
 def collapse_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +205,7 @@ def category_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _records(spark, tables_dir)
-    pages = materialize(G.collapse_duplicate_titles(records))
+    pages = stored(G.collapse_duplicate_titles(records), "pages")
     return P.graph_summary(_lines(spark, tables_dir), records, pages)
 
 
@@ -224,7 +231,7 @@ def inbound_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _first_round_attached(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     n = X.page_count(lines)
-    records = materialize(X.build_link_graph(lines))
+    records = stored(X.build_link_graph(lines), "records")
     sums = R.inbound_sums(R.link_contributions(G.link_edges(records), n))
     return R.attach_inbound(G.collapse_duplicate_titles(records), sums)
 
@@ -241,7 +248,7 @@ def damped_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     n = X.page_count(lines)
-    return R.rank_step(materialize(X.build_link_graph(lines)), n, 0.85)
+    return R.rank_step(stored(X.build_link_graph(lines), "records"), n, 0.85)
 
 
 def project_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,6 +344,54 @@ def rank_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.rank_distribution(_ranks(spark, tables_dir), 0.15)
 
 
+def namespace_link_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.namespace_link_matrix(
+        resolve_links(spark, tables_dir), read_namespaces(spark, namespaces_path(tables_dir))
+    )
+
+
+def rank_share_of_lost_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the tenth round loses: pages send the rank they hold after nine."""
+    lines = _lines(spark, tables_dir)
+    ranks, graph = R.rank_records(stored(X.build_link_graph(lines), "records"), X.page_count(lines), 9)
+    return P.lost_rank_by_namespace(graph, ranks, read_namespaces(spark, namespaces_path(tables_dir)))
+
+
+def ranking_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.ranking_movers(_saved_pages(spark, tables_dir), _ranks(spark, tables_dir))
+
+
+# Redirects, a start page, and a later dump.
+
+START_PAGE = "Portal:Contents"
+
+
+def redirect_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ranks = stored(_ranks(spark, tables_dir), "ranks")
+    return D.redirect_targets(D.redirect_pages(_lines(spark, tables_dir)), ranks)
+
+
+def rank_clean_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return J.rank_clean_links(spark, dump_path(tables_dir))
+
+
+def click_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.click_distances(R.prepare_graph(_pages(spark, tables_dir)), START_PAGE)
+
+
+def rank_around_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.ranks_around(R.prepare_graph(_pages(spark, tables_dir)), START_PAGE)
+
+
+def dump_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    later = X.build_link_graph(read_dump_lines(spark, later_dump_path(tables_dir)))
+    return C.dump_changes(_pages(spark, tables_dir), G.collapse_duplicate_titles(later))
+
+
+def rank_later_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return J.rank_later_dump(spark, dump_path(tables_dir), later_dump_path(tables_dir))
+
+
 # Sketches.
 
 

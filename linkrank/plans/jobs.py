@@ -1,7 +1,7 @@
 """Whole ranking jobs, from dump or saved state to a written ranking.
 
-Each job takes input and output paths, reads with declared schemas, writes
-its tables with a Spark save mode (existing output is an error unless
+Each job takes its input as paths of line tables or as a frame with a column
+``line``, and output paths. It reads with declared schemas, writes its tables with a Spark save mode (existing output is an error unless
 ``mode="overwrite"``) and returns what it wrote, read back.
 """
 
@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.extract import build_link_graph, page_count
-from linkrank.operators.graph import collapse_duplicate_titles
+from linkrank.operators.graph import collapse_duplicate_titles, record_titles
 from linkrank.operators.order import top_ranks
 from linkrank.operators.rank import (
+    base_of,
     continue_ranks,
     first_round,
     init_ranks,
@@ -24,14 +26,28 @@ from linkrank.operators.rank import (
     rank_records,
     spread,
 )
-from linkrank.session import materialize
-from linkrank.sources.dump import read_dump_lines
+from linkrank.operators.redirects import follow_links, redirect_pages
+from linkrank.session import materialize, stored
+from linkrank.sources.dump import read_dump_lines, read_plain_text
 from linkrank.sources.ranking_file import ranking_lines, read_ranks, write_ranks
 from linkrank.sources.state import read_graph, read_saved_state, write_graph
 
 
+def dump_lines_of(spark: SparkSession, source: str | list[str] | DataFrame) -> DataFrame:
+    """The lines to work on: a frame as given, or the line tables at some paths."""
+    return source if isinstance(source, DataFrame) else read_dump_lines(spark, source)
+
+
+def refuse_existing(spark: SparkSession, path: str, mode: str) -> None:
+    """Stop before any work when output exists that ``mode`` does not replace."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if mode != "overwrite" and files.exists(target):
+        raise AnalysisException(f"{path} exists; use mode='overwrite' to replace it")
+
+
 def build_graph_state(
-    spark: SparkSession, input_paths: str | list[str], state_path: str, mode: str = "errorifexists"
+    spark: SparkSession, source: str | list[str] | DataFrame, state_path: str, mode: str = "errorifexists"
 ) -> tuple[DataFrame, int]:
     """Extract the link graph and write the starting state table.
 
@@ -39,7 +55,7 @@ def build_graph_state(
     row per record (duplicate titles kept) with rank ``1/N``. Returns the
     state as read back from ``state_path``, and ``N``.
     """
-    lines = read_dump_lines(spark, input_paths)
+    lines = dump_lines_of(spark, source)
     n = page_count(lines)
     write_graph(init_ranks(build_link_graph(lines), n), state_path, mode)
     return read_graph(spark, state_path), n
@@ -60,7 +76,7 @@ def _ranked_from_state(
 
 def rank_wiki(
     spark: SparkSession,
-    input_paths: str | list[str],
+    source: str | list[str] | DataFrame,
     output_path: str,
     iterations: int = 10,
     damping: float = 0.85,
@@ -74,12 +90,29 @@ def rank_wiki(
     page first, ties by title). Returns ``(position, title, rank)`` read
     back from the ranking file.
     """
-    state, n = build_graph_state(spark, input_paths, f"{output_path}/graph", mode)
+    refuse_existing(spark, f"{output_path}/ranks", mode)
+    state, n = build_graph_state(spark, source, f"{output_path}/graph", mode)
     ranks = _ranked_from_state(spark, state, n, iterations, damping, partitions)
     write_ranks(ranks, f"{output_path}/ranks", mode)
     return read_ranks(spark, f"{output_path}/ranks")
 
 
+def rank_text_dump(
+    spark: SparkSession,
+    input_paths: str | list[str],
+    output_path: str,
+    iterations: int = 10,
+    damping: float = 0.85,
+    mode: str = "errorifexists",
+) -> DataFrame:
+    """The whole job on raw XML text files: paths in, sorted ranking file out.
+
+    ``input_paths`` may be files, folders and glob patterns, as a list or
+    separated by commas. Writes and returns what :func:`rank_wiki` does.
+    """
+    return rank_wiki(spark, read_plain_text(spark, input_paths), output_path, iterations, damping, mode)
+
+
 def write_top_ranks(ranks: DataFrame, path: str, k: int = 100, mode: str = "errorifexists") -> None:
     """Write the ``k`` best pages as one sorted ``title<TAB>rank`` file."""
     best = top_ranks(ranks, k).orderBy("position").coalesce(1)
@@ -88,7 +121,7 @@ def write_top_ranks(ranks: DataFrame, path: str, k: int = 100, mode: str = "erro
 
 def rank_wiki_top(
     spark: SparkSession,
-    input_paths: str | list[str],
+    source: str | list[str] | DataFrame,
     output_path: str,
     k: int = 100,
     iterations: int = 10,
@@ -97,7 +130,8 @@ def rank_wiki_top(
     partitions: int | None = None,
 ) -> DataFrame:
     """The whole job, keeping only the ``k`` best pages in the ranking file."""
-    state, n = build_graph_state(spark, input_paths, f"{output_path}/graph", mode)
+    refuse_existing(spark, f"{output_path}/ranks", mode)
+    state, n = build_graph_state(spark, source, f"{output_path}/graph", mode)
     ranks = _ranked_from_state(spark, state, n, iterations, damping, partitions)
     write_top_ranks(ranks, f"{output_path}/ranks", k, mode)
     return read_ranks(spark, f"{output_path}/ranks")
@@ -145,6 +179,7 @@ def resume_saved_state(
     it is already reached), with the saved links as each page's list.
     Writes ``{output_path}/ranks`` and returns it read back.
     """
+    refuse_existing(spark, f"{output_path}/ranks", mode)
     pages, done = checked_saved_state(spark, saved_paths)
     left = max(0, total_rounds - (done or 0)) if done is not None else 0
     ranks = continue_ranks(
@@ -156,7 +191,7 @@ def resume_saved_state(
 
 def rank_with_restart(
     spark: SparkSession,
-    input_paths: str | list[str],
+    source: str | list[str] | DataFrame,
     output_path: str,
     stop_after: int = 4,
     iterations: int = 10,
@@ -171,7 +206,8 @@ def rank_with_restart(
     finishes the rounds, writing ``{output_path}/ranks`` as the whole job
     does. The result equals an uninterrupted run.
     """
-    state, n = build_graph_state(spark, input_paths, f"{output_path}/graph", mode)
+    refuse_existing(spark, f"{output_path}/ranks", mode)
+    state, n = build_graph_state(spark, source, f"{output_path}/graph", mode)
     ranks, graph = rank_records(state.select("title", "links"), n, stop_after, damping, partitions)
     stopped = graph.pages.join(ranks, "title").select(
         "title", "rank", "links", F.lit(stop_after).cast("int").alias("round")
@@ -184,7 +220,7 @@ def rank_with_restart(
 
 def rank_history(
     spark: SparkSession,
-    input_paths: str | list[str],
+    source: str | list[str] | DataFrame,
     history_path: str,
     iterations: int = 10,
     damping: float = 0.85,
@@ -198,9 +234,9 @@ def rank_history(
     is done; the next round starts from the table just written, so a run
     can restart from any finished round.
     """
-    lines = read_dump_lines(spark, input_paths)
+    lines = dump_lines_of(spark, source)
     n = page_count(lines)
-    records = materialize(build_link_graph(lines))
+    records = stored(build_link_graph(lines), "records")
     write_graph(
         collapse_duplicate_titles(records).select("title", "links"), f"{history_path}/pages", mode
     )
@@ -225,7 +261,7 @@ def _round_change(ranks: DataFrame, previous: DataFrame) -> DataFrame:
 
 def round_totals(
     spark: SparkSession,
-    input_paths: str | list[str],
+    source: str | list[str] | DataFrame,
     iterations: int = 10,
     damping: float = 0.85,
     partitions: int | None = None,
@@ -237,9 +273,9 @@ def round_totals(
     materialised once; its statistics are one aggregate over them joined
     with the round before, both partitioned alike.
     """
-    lines = read_dump_lines(spark, input_paths)
+    lines = dump_lines_of(spark, source)
     n = page_count(lines)
-    records = materialize(build_link_graph(lines))
+    records = stored(build_link_graph(lines), "records")
     stats: list[DataFrame] = []
     previous: list[DataFrame] = []
 
@@ -296,7 +332,7 @@ def _settle(
 
 def rank_to_convergence(
     spark: SparkSession,
-    input_paths: str | list[str],
+    source: str | list[str] | DataFrame,
     tolerance: float = 1e-6,
     max_rounds: int = 200,
     damping: float = 0.85,
@@ -308,9 +344,9 @@ def rank_to_convergence(
     before round 1) is below ``tolerance``, or after ``max_rounds``.
     Returns ``(title, rank, rounds)``.
     """
-    lines = read_dump_lines(spark, input_paths)
+    lines = dump_lines_of(spark, source)
     n = page_count(lines)
-    records = materialize(build_link_graph(lines))
+    records = stored(build_link_graph(lines), "records")
     graph = prepare_graph(collapse_duplicate_titles(records), partitions)
     start = graph.titles.select("title", F.lit(initial_rank(n)).alias("rank"))
     ranks = materialize(first_round(records, n, graph.titles, damping))
@@ -318,9 +354,59 @@ def rank_to_convergence(
     return ranks.select("title", "rank", F.lit(k).cast("int").alias("rounds"))
 
 
+def rank_later_dump(
+    spark: SparkSession,
+    earlier: str | list[str] | DataFrame,
+    later: str | list[str] | DataFrame,
+    relative_error: float = 1e-5,
+    max_rounds: int = 1000,
+    damping: float = 0.85,
+) -> DataFrame:
+    """Rank a new dump from the ranks of the one before, until they settle.
+
+    Rounds stop once no rank moves by more than ``relative_error`` times the
+    base value. What later rounds could still add to a page is then at most
+    ``relative_error`` of its rank, because every page's settled rank is the
+    sum of all base values that reach it. Returns ``(title, rank,
+    previous_rank)`` for the pages of the later dump.
+    """
+    old_lines = dump_lines_of(spark, earlier)
+    old_records = stored(build_link_graph(old_lines), "records")
+    old, _ = rank_records(old_records, page_count(old_lines), damping=damping)
+    new_lines = dump_lines_of(spark, later)
+    graph = prepare_graph(collapse_duplicate_titles(build_link_graph(new_lines)))
+    known = graph.titles.join(old.withColumnRenamed("rank", "previous_rank"), "title", "left")
+    known = stored(known.select("title", "previous_rank"), "previous-ranks")
+    start = materialize(known.select("title", F.coalesce("previous_rank", F.lit(base_of(damping))).alias("rank")))
+    ranks = materialize(spread(graph, start, damping))
+    tolerance = relative_error * base_of(damping)
+    ranks, _ = _settle(graph, start, ranks, 1, damping, tolerance, max_rounds)
+    return ranks.join(known, "title").select("title", "rank", "previous_rank")
+
+
+def rank_clean_links(
+    spark: SparkSession,
+    source: str | list[str] | DataFrame,
+    iterations: int = 10,
+    damping: float = 0.85,
+) -> DataFrame:
+    """Rank with links read as readers follow them: ``(title, rank)``.
+
+    Aliases and sections are cut off and one redirect is followed wherever
+    that leads to a page; see :func:`linkrank.operators.redirects.follow_links`.
+    """
+    lines = dump_lines_of(spark, source)
+    records = stored(build_link_graph(lines), "records")
+    titles = stored(record_titles(records), "titles")
+    redirects = stored(redirect_pages(lines), "redirects")
+    followed = stored(follow_links(records, redirects, titles), "followed-records")
+    ranks, _ = rank_records(followed, page_count(lines), iterations, damping)
+    return ranks
+
+
 def warm_start_ranks(
     spark: SparkSession,
-    input_paths: str | list[str],
+    source: str | list[str] | DataFrame,
     previous_state_paths: str | list[str],
     tolerance: float = 1e-6,
     max_rounds: int = 200,
@@ -336,9 +422,9 @@ def warm_start_ranks(
     is usually reached in fewer rounds). Returns ``(title, rank, rounds,
     warm)``, ``warm`` telling whether the page started from a saved rank.
     """
-    lines = read_dump_lines(spark, input_paths)
+    lines = dump_lines_of(spark, source)
     n = page_count(lines)
-    records = materialize(build_link_graph(lines))
+    records = stored(build_link_graph(lines), "records")
     graph = prepare_graph(collapse_duplicate_titles(records), partitions)
     saved = read_saved_state(spark, previous_state_paths).select(
         "title", F.col("rank").alias("saved")

@@ -9,6 +9,8 @@ small row per split is aggregated; the lines themselves are never gathered.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def _as_list(paths: str | list[str] | tuple[str, ...]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def split_paths(paths: str | list[str]) -> list[str]:
+    """Comma-separated paths as a list; commas inside a ``{a,b}`` pattern stay."""
+    return [p.strip() for one in _as_list(paths) for p in re.split(r",(?![^{}]*\})", one) if p.strip()]
+
+
 def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read text files as ``(file, line_no, line)``, ``line_no`` 1-based.
 
@@ -43,7 +50,8 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
         "first_id",
         F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"),
     )
-    return rows.join(blocks, ["file", "block"]).select(
+    # One row per file split.
+    return rows.join(F.broadcast(blocks), ["file", "block"]).select(
         "file",
         (F.col("before") + F.col("row_id") - F.col("first_id") + F.lit(1)).alias("line_no"),
         "line",

@@ -31,3 +31,13 @@ def data_dir():
 @pytest.fixture()
 def out_dir():
     return tempfile.mkdtemp(prefix="linkrank-test-out-")
+
+
+@pytest.fixture()
+def without_broadcast(spark):
+    """Joins planned as for tables too large to broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)

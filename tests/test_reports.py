@@ -1,6 +1,5 @@
 """Namespace reports: both join paths, and the per-group limit."""
 
-from linkrank.operators import reports
 from linkrank.operators.reports import namespace_of, top_ranks_per_namespace
 
 NAMESPACES = [(0, "", True), (14, "Category", False), (6, "File", False), (4, "Project", False)]
@@ -40,8 +39,7 @@ def test_namespaces_by_broadcast(spark):
     assert got == WANT
 
 
-def test_namespaces_by_shuffle_when_the_list_is_long(spark, monkeypatch):
-    monkeypatch.setattr(reports, "BROADCAST_NAMESPACES", 0)
+def test_namespaces_by_shuffle_when_the_list_is_long(spark, without_broadcast):
     ranks, names = frames(spark)
     tagged = namespace_of(ranks, names)
     got = [(r["title"], r["ns_id"]) for r in tagged.collect()]
