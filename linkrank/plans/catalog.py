@@ -86,14 +86,7 @@ def count_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged lines, also written to a quarantine table with per-reason counts."""
-    flagged = X.validate_dump_lines(_lines(spark, tables_dir))
-    out = scratch_path(spark, "quarantine")
-    flagged.write.parquet(f"{out}/lines")
-    quarantined = spark.read.schema("dump_file STRING, line_no BIGINT, reason STRING").parquet(
-        f"{out}/lines"
-    )
-    X.reason_counts(quarantined).write.parquet(f"{out}/reasons")
-    return quarantined
+    return J.quarantine_lines(spark, dump_path(tables_dir), scratch_path(spark, "quarantine"))
 
 
 def extract_titles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.extract import build_link_graph, page_count
+from linkrank.operators.extract import build_link_graph, page_count, reason_counts, validate_dump_lines
 from linkrank.operators.graph import collapse_duplicate_titles, record_titles
 from linkrank.operators.order import top_ranks
 from linkrank.operators.rank import (
@@ -61,6 +61,19 @@ def build_graph_state(
     return read_graph(spark, state_path), n
 
 
+def quarantine_lines(
+    spark: SparkSession, source: str | list[str] | DataFrame, output_path: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """Write lines that break the layout to ``{output_path}/lines``, with a reason each.
+
+    ``{output_path}/reasons`` counts them per reason. Returns the lines read back.
+    """
+    validate_dump_lines(dump_lines_of(spark, source)).write.mode(mode).parquet(f"{output_path}/lines")
+    flagged = spark.read.schema("dump_file STRING, line_no BIGINT, reason STRING").parquet(f"{output_path}/lines")
+    reason_counts(flagged).write.mode(mode).parquet(f"{output_path}/reasons")
+    return flagged
+
+
 def _ranked_from_state(
     spark: SparkSession,
     state: DataFrame,
@@ -426,9 +439,8 @@ def warm_start_ranks(
     n = page_count(lines)
     records = stored(build_link_graph(lines), "records")
     graph = prepare_graph(collapse_duplicate_titles(records), partitions)
-    saved = read_saved_state(spark, previous_state_paths).select(
-        "title", F.col("rank").alias("saved")
-    ).distinct()
+    saved, _ = checked_saved_state(spark, previous_state_paths)
+    saved = saved.select("title", F.col("rank").alias("saved"))
     start = graph.titles.join(saved, "title", "left").select(
         "title",
         F.coalesce("saved", F.lit(initial_rank(n))).alias("rank"),

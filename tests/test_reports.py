@@ -1,6 +1,8 @@
 """Namespace reports: both join paths, and the per-group limit."""
 
-from linkrank.operators.reports import namespace_of, top_ranks_per_namespace
+from helpers import lines_frame, page_line
+from linkrank.operators.reports import namespace_of, near_miss_targets, top_ranks_per_namespace
+from linkrank.plans.jobs import quarantine_lines
 
 NAMESPACES = [(0, "", True), (14, "Category", False), (6, "File", False), (4, "Project", False)]
 
@@ -54,3 +56,18 @@ def test_top_per_namespace_limits_each_task_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
     got = {(r["ns_id"], r["title"]) for r in best.collect()}
     assert got == {(0, "Main page"), (14, "Category:All entries"), (6, "File:x.png"), (4, "Project:Scratchpad")}
+
+
+def test_cleanup_capitalises_one_letter_by_one(spark):
+    missing = spark.createDataFrame([("ᾳbc|x", 1), ("ßx#y", 1), (" abc", 1)], "target STRING, links BIGINT")
+    titles = spark.createDataFrame([("ᾼbc",), ("ßx",), ("Abc",)], "title STRING")
+    got = {r["candidate"] for r in near_miss_targets(missing, titles).collect()}
+    assert got == {"ᾼbc", "ßx", "Abc"}
+
+
+def test_quarantine_counts_reasons_beside_the_lines(spark, out_dir):
+    # Lines broken on purpose for this test.
+    lines = lines_frame(spark, [None, "", "  ", "", "<siteinfo/>", page_line("A", "")])
+    assert quarantine_lines(spark, lines, f"{out_dir}/q").count() == 5
+    counts = {r["reason"]: r["lines"] for r in spark.read.parquet(f"{out_dir}/q/reasons").collect()}
+    assert counts == {"null": 1, "empty": 2, "blank": 1, "no_title": 1}
