@@ -140,12 +140,12 @@ def self_links(pages: DataFrame) -> DataFrame:
 
 def reciprocal_links(pages: DataFrame) -> DataFrame:
     """Unordered pairs of distinct pages that link to each other."""
-    pairs = _pairs(pages).where(F.col("src") != F.col("dst")).select("src", "dst")
-    back = pairs.select(F.col("src").alias("b_src"), F.col("dst").alias("b_dst"))
-    mutual = pairs.where(F.col("src") < F.col("dst")).join(
-        back, (F.col("src") == F.col("b_dst")) & (F.col("dst") == F.col("b_src"))
+    edges = link_edges(pages).where(F.col("src") != F.col("dst"))
+    forward = F.col("src") < F.col("dst")
+    both = edges.groupBy(F.least("src", "dst").alias("page_a"), F.greatest("src", "dst").alias("page_b")).agg(
+        F.bool_or(forward).alias("there"), F.bool_or(~forward).alias("back")
     )
-    return mutual.select(F.col("src").alias("page_a"), F.col("dst").alias("page_b"))
+    return both.where("there AND back").select("page_a", "page_b")
 
 
 def category_members(pages: DataFrame, prefix: str = "Category:") -> DataFrame:
