@@ -1,15 +1,17 @@
 """Near-duplicate documents by a chosen-path join of their word shingles.
 
 A document is the set of its five-word shingles and has one minwise token per
-hash function. Each of several independent trees branches documents by one
-minwise token after another until a node is small; documents that share many
-shingles end in the same node of some tree. Small nodes are compared
-exhaustively on the minwise tokens, which leaves clusters of possible links.
-The links themselves are confirmed on full shingle sets.
+hash function. Each of several trees branches documents by one minwise token
+after another until a node is small; documents that share many shingles end in
+the same node of some tree. Every tree has its own hash functions, so trees
+miss a pair independently, and there are as many as the wanted recall takes
+for a pair right at the threshold that is followed to the deepest level. Small
+nodes are compared exhaustively on the minwise tokens, which leaves clusters of
+possible links. The links themselves are confirmed on full shingle sets.
 
 Documents with equal sets are one from the start, so copies cost nothing.
-Nodes that no token splits are compared block by block, and clusters too
-large for one task are confirmed node by node, so no document is dropped.
+Nodes that no token splits are compared block by block, and so are clusters
+too large for one task: every two documents of a cluster meet at any size.
 
 Rows without a document id are left out. Texts without words are linked with
 nothing.
@@ -17,6 +19,7 @@ nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,12 +34,19 @@ from linkrank.llm.tables import key_filter, maybe_in, read_table, tasks_for, tex
 from linkrank.session import stored
 
 WIDTH = 5
-#: Minwise tokens of a document; a power of two.
+#: Minwise tokens of a document, and the most trees: each begins with another token.
 TOKENS = 64
-FACTORS = np.random.default_rng(11).integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def hash_factors(seed: int, *shape: int) -> np.ndarray:
+    """A random odd factor for every hash function."""
+    return np.random.default_rng(seed).integers(1, 1 << 63, shape, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+FACTORS = hash_factors(11, TOKENS)
+
+
 class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         self[word] = value = xxhash.xxh3_64_intdigest(word)
@@ -64,10 +74,12 @@ def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
         yield np.unique(out)
 
 
-def minwise(shingles: np.ndarray) -> np.ndarray:
-    tokens = np.full(TOKENS, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(shingles), 4096):
-        values = (shingles[start : start + 4096, None] * FACTORS) >> np.uint64(32)
+def minwise(shingles: np.ndarray, factors: np.ndarray = FACTORS) -> np.ndarray:
+    """The least hash of a set by each factor's hash function."""
+    tokens = np.full(len(factors), 0xFFFFFFFF, np.uint32)
+    step = max(1, (1 << 18) // len(factors))
+    for start in range(0, len(shingles), step):
+        values = (shingles[start : start + step, None] * factors) >> np.uint64(32)
         tokens = np.minimum(tokens, values.min(0).astype(np.uint32))
     return tokens
 
@@ -170,53 +182,98 @@ def _confirmed(percent: int):
     return in_groups("cluster", compare)
 
 
-def path_keys(depth: int):
-    """A tree's node at some depth: the tree and the minwise tokens chosen on the way there."""
-    places = F.sequence(F.lit(0), F.lit(depth - 1))
-    chosen = F.transform(
-        places, lambda i: F.get("tokens", (F.col("tree") + i * (2 * F.col("tree") + 1)) % TOKENS)
-    )
-    return F.xxhash64("tree", chosen)
-
+def forest_shape(share: float, recall: float, depth: int) -> tuple[int, int]:
+    """How many trees, and how deep, let a pair of similarity ``share`` meet with a chance of ``recall``.
 
-def nodes_of(sketches: DataFrame, trees: int, node_size: int, depth: int) -> DataFrame:
+    Two documents stay together on a level with a chance of their similarity.
+    Trees are less deep than ``depth`` where more than ``TOKENS`` were needed;
+    that costs comparisons, not links.
+    """
+    while True:
+        together = share**depth
+        trees = math.ceil(math.log(1 - recall) / math.log(1 - together)) if together < 1 else 1
+        if trees <= TOKENS or depth == 1:
+            return min(trees, TOKENS), depth
+        depth -= 1
+
+
+def _paths(trees: int, depth: int):
+    """Follow documents down from the ``roots (tree, node)`` that are crowded, by each tree's own hash functions."""
+    factors = hash_factors(12, trees, depth - 1)
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches, 1 << 20):
+            roots = rows.column("roots")
+            counts = roots.value_lengths().to_numpy()
+            tree, node = (c.to_numpy() for c in roots.flatten().flatten())
+            ends, nodes = np.cumsum(counts), np.empty((len(tree), depth - 1), np.uint64)
+            for shingles, end, n in zip(shingle_sets(texts), ends, counts):
+                tokens = minwise(shingles, factors[tree[end - n : end]].ravel()).reshape(n, -1)
+                key = node[end - n : end].view(np.uint64)
+                for level in range(depth - 1):
+                    key = (key ^ tokens[:, level]) * MIX
+                    key ^= key >> np.uint64(32)
+                    nodes[end - n : end, level] = key
+            lists = np.arange(len(tree) + 1, dtype=np.int32) * (depth - 1)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(rows.column("doc_id").to_numpy().repeat(counts)),
+                    pa.array(tree),
+                    pa.ListArray.from_arrays(lists, pa.array(nodes.view(np.int64).ravel())),
+                ],
+                ["doc_id", "tree", "nodes"],
+            )
+
+    return follow
+
+
+def nodes_of(sketches: DataFrame, texts: DataFrame, trees: int, node_size: int, depth: int) -> DataFrame:
     """``(doc_id, node)``: every document's final node in each tree, unless it is alone there."""
     roots = sketches.select("doc_id", F.posexplode(F.slice("tokens", 1, trees)).alias("tree", "token")).select(
         "doc_id", "tree", F.xxhash64("tree", F.array("token")).alias("node")
     )
     crowded = stored(roots.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "crowded")
     shared = stored(roots.join(crowded, "node"), "nodes")
-    deeper = shared.where(F.col("size") > node_size).select("doc_id", "tree").join(
-        sketches.select("doc_id", "tokens"), "doc_id"
+    final = shared.select("doc_id", "node", "size")
+    if depth > 1:
+        final = final.where(F.col("size") <= node_size).unionByName(_ends(shared, texts, trees, node_size, depth))
+    # Nodes that stay large meet block by block: each document with its own block and every other.
+    blocks = F.ceil(F.col("size") / node_size).cast("int")
+    block = F.pmod(F.xxhash64("doc_id"), blocks.cast("long")).cast("int")
+    return final.select(
+        "doc_id", "node", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
+    ).select("doc_id", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"))
+
+
+def _ends(shared: DataFrame, texts: DataFrame, trees: int, node_size: int, depth: int) -> DataFrame:
+    """``(doc_id, node, size)`` of documents with crowded roots: where their paths end."""
+    deeper = stored(
+        shared.where(F.col("size") > node_size).groupBy("doc_id").agg(F.collect_set(F.struct("tree", "node")).alias("roots")),
+        "crowded-roots",
     )
-    levels = range(2, depth + 1)
     paths = stored(
-        deeper.select("doc_id", "tree", F.posexplode(F.array(*[path_keys(d) for d in levels])).alias("level", "node")),
+        maybe_in(texts, "doc_id", key_filter(deeper, "doc_id"))
+        .join(deeper, "doc_id")
+        .mapInArrow(_paths(trees, depth), "doc_id long, tree int, nodes array<long>")
+        .select("doc_id", "tree", F.posexplode("nodes").alias("level", "node")),
         "paths",
     )
     sizes = stored(paths.groupBy("node").agg(F.count(F.lit(1)).alias("size")), "path-sizes")
     # The first small enough node on a document's path, or the deepest.
-    settled = F.when(F.col("size") <= node_size, F.col("level")).otherwise(len(levels))
-    ends = (
+    settled = F.when(F.col("size") <= node_size, F.col("level")).otherwise(depth)
+    return (
         paths.join(sizes, "node")
         .groupBy("doc_id", "tree")
         .agg(F.min(F.struct(settled.alias("rank"), -F.col("level"), "node", "size")).alias("end"))
         .select("doc_id", "end.node", "end.size")
         .where("size > 1")
     )
-    final = shared.where(F.col("size") <= node_size).select("doc_id", "node", "size").unionByName(ends)
-    # Nodes that stay large meet block by block: each document with its own block and every other.
-    blocks = F.ceil(F.col("size") / node_size).cast("int")
-    block = F.pmod(F.xxhash64("doc_id"), blocks.cast("long")).cast("int")
-    return final.select(
-        "doc_id", "node", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
-    ).select("doc_id", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"))
 
 
 def near_components(
     documents: DataFrame,
     percent: int = 85,
-    trees: int = 20,
+    recall: float = 0.99,
     node_size: int = 100,
     depth: int = 12,
     cluster_docs: int = 5000,
@@ -226,8 +283,10 @@ def near_components(
 
     Two documents are linked when ``100 * intersection >= percent * union`` of
     their shingle sets; ``component_id`` is the least id reachable over links.
-    More ``trees`` miss fewer links. Clusters beyond ``cluster_docs`` or
-    ``cluster_shingles`` are confirmed node by node instead of in one task.
+    ``recall`` is the least chance of a link right at the threshold to be
+    looked at; closer documents have a better one. Clusters beyond
+    ``cluster_docs`` or ``cluster_shingles`` are cut into blocks, and every two
+    blocks are confirmed in a task of their own.
     """
     spark = documents.sparkSession
     texts = texts_of(documents)
@@ -239,10 +298,11 @@ def near_components(
     leaders = sketches.join(classes.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
     leaders = stored(leaders.select("doc_id", "n_shingles", "tokens"), "leaders")
 
-    nodes = stored(nodes_of(leaders, trees, node_size, depth), "final-nodes")
+    share = percent / 100
+    trees, depth = forest_shape(share, recall, depth)
+    nodes = stored(nodes_of(leaders, texts, trees, node_size, depth), "final-nodes")
     tasks = tasks_for(spark)
     # Three standard deviations of the estimate below the threshold.
-    share = percent / 100
     least = share - 3 * (share * (1 - share) / TOKENS) ** 0.5
     guesses = (
         nodes.join(leaders.select("doc_id", "tokens"), "doc_id")
@@ -257,11 +317,20 @@ def near_components(
         .agg(F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("shingles"))
     )
     fits = (F.col("docs") <= cluster_docs) & (F.col("shingles") <= cluster_shingles)
+    # Two blocks together are as large as a cluster may be.
+    halves = F.ceil(2 * F.greatest(F.col("docs") / cluster_docs, F.col("shingles") / cluster_shingles))
+    blocks = F.when(fits, 1).otherwise(F.least("docs", halves)).cast("int")
     weighed = stored(
-        clusters.join(weights, "root").select(F.col("member").alias("doc_id"), "root", fits.alias("fits")), "clusters"
+        clusters.join(weights, "root").select(F.col("member").alias("doc_id"), "root", blocks.alias("blocks")), "clusters"
+    )
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks").cast("long")).cast("int")
+    in_pairs = (
+        weighed.where("blocks > 1")
+        .select("doc_id", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .where("own != other")
+        .select("doc_id", F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("cluster"))
     )
-    by_node = weighed.where("NOT fits").join(nodes, "doc_id").select("doc_id", F.col("node").alias("cluster"))
-    groups = weighed.where("fits").select("doc_id", F.col("root").alias("cluster")).unionByName(by_node)
+    groups = weighed.where("blocks = 1").select("doc_id", F.col("root").alias("cluster")).unionByName(in_pairs)
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, some in text_slices(batches, 1 << 22):
@@ -277,7 +346,7 @@ def near_components(
         .mapInArrow(_confirmed(percent), "a long, b long"),
         "links",
     )
-    if not weighed.where("NOT fits").isEmpty():
+    if not weighed.where("blocks > 1").isEmpty():
         links = connected_components(links).select(F.col("member").alias("a"), F.col("root").alias("b"))
     roots = stored(
         classes.join(links.withColumnRenamed("a", "leader"), "leader", "left").select(

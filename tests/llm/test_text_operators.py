@@ -13,7 +13,7 @@ from linkrank.llm.exact_dedup import decode_sorted, encode_sorted, exact_groups,
 from linkrank.llm.language_model import language_scores
 from linkrank.llm.line_dedup import dedup_lines
 from linkrank.llm.mixing import mix, mixed_documents
-from linkrank.llm.near_dedup import near_components, without_near_copies
+from linkrank.llm.near_dedup import forest_shape, near_components, without_near_copies
 from linkrank.llm.neighbours import nearest_neighbours
 from linkrank.llm.quality import fit_forest, score_quality, train_quality
 from linkrank.llm.tables import doc_fold
@@ -128,6 +128,25 @@ def test_near_copies_share_a_component(spark, docs):
         assert {r.component_id for r in near_components(frame, **limits).collect()} == {0}
 
 
+def test_pairs_are_found_in_a_large_family(spark):
+    # Made up: documents that share a template, of which every two neighbours are just alike enough.
+    template, family = [f"t{j}" for j in range(280)], []
+    for k in range(400):
+        own = [f"p{k // 2}-{j}" for j in range(26)] + [f"d{k}-{j}" for j in range(34)]
+        family.append((k, " ".join(template + own)))
+    frame = spark.createDataFrame(family, "doc_id long, text string")
+    got = near_components(frame, percent=80, node_size=4, cluster_docs=50).collect()
+    found = sum(r.component_id == r.doc_id - 1 for r in got if r.doc_id % 2)
+    assert found >= 198, found
+    assert all(r.component_id == r.doc_id for r in got if r.doc_id % 2 == 0)
+
+
+def test_there_are_as_many_trees_as_the_recall_takes():
+    for share in (0.5, 0.8, 0.85, 0.99, 1.0):
+        trees, depth = forest_shape(share, 0.99, 12)
+        assert trees <= 64 and 1 - (1 - share**depth) ** trees >= 0.99
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 99), (99, 99)], "a long, b long")
     got = dict(map(tuple, connected_components(edges).collect()))
