@@ -6,8 +6,8 @@ fingerprints several messages hold and answer with a bitmap per message.
 Only the documents marked there, or repeated within their own task, are
 suspects; their texts alone are shuffled and compared byte for byte.
 
-Documents without an id are left out. Rows that repeat an id stand and fall
-together.
+Documents without an id are left out. Rows that repeat an id are documents of
+their own, told apart by their texts.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.tables import key_filter, maybe_in, read_table, rice_bits, tasks_for, texts_of
@@ -164,8 +164,9 @@ def exact_groups(documents: DataFrame, key_bytes: int = 32) -> DataFrame:
     suspects = marked.where("suspect").select("doc_id", "digest", F.substring("digest", 1, key_bytes).alias("key"))
     bodies = (
         maybe_in(texts, "doc_id", key_filter(suspects, "doc_id"))
-        .join(suspects.dropDuplicates(["doc_id"]), "doc_id")
-        .select("doc_id", "digest", "key", F.translate("text", _UPPER, _LOWER).alias("body"))
+        .select("doc_id", _digest().alias("digest"), F.translate("text", _UPPER, _LOWER).alias("body"))
+        .join(suspects.dropDuplicates(["doc_id", "digest"]), ["doc_id", "digest"])
+        .select("doc_id", "digest", "key", "body")
     )
     groups = stored(
         bodies.groupBy("key").agg(
@@ -188,10 +189,27 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _RESULT = ("doc_id", "keep_id", "group_size", "digest")
 
 
+def _digest() -> Column:
+    """The SHA-256 of a row's text with A-Z lower-cased; a null text is empty."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.unhex(F.sha2(F.translate(text, _UPPER, _LOWER).cast("binary"), 256))
+
+
 def without_copies(documents: DataFrame) -> DataFrame:
-    """The documents without exact copies: of equal texts the largest ``doc_id`` stays."""
-    dropped = exact_groups(documents).where("doc_id != keep_id").select("doc_id")
-    return documents.where(F.col("doc_id").isNotNull()).join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """The documents without exact copies: of equal texts the largest ``doc_id`` stays, in one row."""
+    copies = exact_groups(documents).where("group_size > 1").select("doc_id", "keep_id", F.col("digest").alias("_digest"))
+    copies = stored(copies.distinct(), "copies")
+    named = documents.where(F.col("doc_id").isNotNull())
+    # Only rows whose id has copies are told apart by text.
+    copied = (
+        maybe_in(named, "doc_id", key_filter(copies, "doc_id"))
+        .join(copies.select("doc_id"), "doc_id", "left_semi")
+        .withColumn("_digest", _digest())
+        .join(copies.where("doc_id != keep_id"), ["doc_id", "_digest"], "left_anti")
+    )
+    # A text without copies stays as well when its id is that of another text with some.
+    kept = copied.dropDuplicates(["doc_id", "_digest"]).select(*documents.columns)
+    return named.join(copies, "doc_id", "left_anti").select(*documents.columns).unionByName(kept)
 
 
 def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

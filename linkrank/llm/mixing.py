@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import WORD, read_table, tasks_for, texts_of
+from linkrank.llm.tables import WORD, key_filter, maybe_in, read_table, tasks_for, texts_of
 from linkrank.session import stored
 
 
@@ -137,9 +137,28 @@ def mix(
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix as documents: each once per time it is taken, the one at the cut shortened to its share."""
-    taken = mix(documents, **options).where("taken > 0").select(
-        "doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken")
+    source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    taken = stored(
+        mix(documents, **options).select(
+            "doc_id", source.alias("_source"), F.col("size").alias("_size"), F.col("taken").alias("_taken")
+        ),
+        "taken",
     )
+    repeated = stored(taken.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
+    once = documents.join(taken.where("_taken > 0").join(repeated, "doc_id", "left_anti"), "doc_id")
+    # Rows that share an id are numbered, so that each gets what was taken of one; those of equal size can swap.
+    alike = ["doc_id", "_source", "_size"]
+    rows = (
+        maybe_in(documents, "doc_id", key_filter(repeated, "doc_id"))
+        .join(repeated, "doc_id", "left_semi")
+        .withColumn("_source", source)
+        .withColumn("_size", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"))
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*alike).orderBy("text")))
+    )
+    places = taken.join(repeated, "doc_id", "left_semi").withColumn(
+        "_place", F.row_number().over(Window.partitionBy(*alike).orderBy("_taken"))
+    )
+    both = once.unionByName(rows.join(places.where("_taken > 0"), [*alike, "_place"]).drop("_place"))
     full = F.floor(F.col("_taken") / F.col("_size")).cast("int")
     rest = (F.col("_taken") % F.col("_size")).cast("int")
     words = F.array_repeat(F.lit(None).cast("int"), full)
@@ -149,7 +168,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     shortened = F.array_join(F.slice(pieces, F.lit(1), F.col("_words")), "")
     text = F.when(F.col("_words").isNull(), F.col("text")).otherwise(shortened)
     return (
-        documents.join(taken.withColumn("_words", F.explode(copies)), "doc_id")
+        both.withColumn("_words", F.explode(copies))
         .withColumn("text", text)
         .select(*documents.columns)
     )

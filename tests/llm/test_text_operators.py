@@ -116,6 +116,15 @@ def test_mix_meets_every_target(docs):
     assert words == sum(taken.values())
 
 
+def test_rows_that_repeat_an_id_count_once(spark, docs):
+    # Made up: a table loaded twice, and an id that also stands for another text.
+    twice = docs.unionByName(docs).unionByName(spark.createDataFrame([(1, "another text", "a", 1)], SCHEMA))
+    kept = [(r.doc_id, r.text) for r in without_copies(twice).collect()]
+    assert sorted(kept) == sorted([(1, "another text"), (2, "hello world"), *((k, ROWS[k - 1][1]) for k in range(4, 12))])
+    taken = sum(r.taken for r in mix(twice).collect())
+    assert sum(len((r.text or "").split()) for r in mixed_documents(twice).collect()) == taken
+
+
 def test_near_copies_share_a_component(spark, docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_components(docs).collect()}
     assert got[6] == (396, 6) and got[7] == (397, 6)
