@@ -204,6 +204,15 @@ def test_language_scores_prefer_what_was_learnt(spark):
     assert got[0].score / 61 > -1.5
 
 
+def test_context_counts_where_it_says_more_than_word_counts(spark):
+    # Made up: each text repeats one word, which only what came before can tell.
+    texts = [(k, " ".join([WORDS[k % 12] + WORDS[k // 12]] * 60)) for k in range(144)] * 2
+    frame = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "doc_id long, text string")
+    scores = language_scores(frame, doc_fold("doc_id", 7) == 2, tokenizer_file("byte_bpe_50k.json")).where("held_out")
+    each = np.mean([r.score / r.n_tokens for r in scores.collect()])
+    assert each > -1, each
+
+
 @pytest.mark.parametrize(
     "run",
     [
