@@ -33,7 +33,7 @@ from linkrank.llm.tables import BITMAP_BITS, read_table
 from linkrank.session import stored
 
 #: Words counted at a time. Three word numbers must fit in 63 bits.
-STRETCH = 1 << 20
+STRETCH = 1 << 18
 #: Most words of a phrase.
 LONGEST = 4
 #: The bitmap of frequent pairs has about this many bits for each, within limits of 128 KB and 128 MB.
