@@ -9,19 +9,24 @@ checkpoints and return what they wrote, read back.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import changes as C
 from linkrank.operators import extract as X
 from linkrank.operators import graph as G
+from linkrank.operators import numbered as N
 from linkrank.operators import order as O
 from linkrank.operators import rank as R
 from linkrank.operators import reach as W
 from linkrank.operators import redirects as D
 from linkrank.operators import reports as P
 from linkrank.operators import sketches as S
+from linkrank.operators import structure as T
 from linkrank.plans import jobs as J
+from linkrank.plans import saved_runs as V
 from linkrank.session import scratch_path, stored
 from linkrank.sources.dump import read_dump_lines, read_namespaces, read_page_lines as _read_lines
 from linkrank.sources.ranking_file import read_ranks, write_ranks
@@ -106,6 +111,10 @@ def drop_untitled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.drop_untitled(titled).select("dump_file", "line_no", "title")
 
 
+def join_page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return J.join_page_lines(spark, dump_path(tables_dir), scratch_path(spark, "joined-pages"))
+
+
 def build_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.build_link_graph(_lines(spark, tables_dir))
 
@@ -284,6 +293,11 @@ def rank_with_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.rank_with_restart(spark, dump_path(tables_dir), scratch_path(spark, "restart"))
 
 
+def resume_bucketed_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten rounds in two runs, the second from bucketed tables in the session's catalog."""
+    return V.rank_in_two_runs(spark, dump_path(tables_dir), f"linkrank_run_{uuid4().hex}")
+
+
 def rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.rank_history(spark, dump_path(tables_dir), scratch_path(spark, "history"))
 
@@ -376,6 +390,14 @@ def rank_around_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.ranks_around(R.prepare_graph(_pages(spark, tables_dir)), START_PAGE)
 
 
+def pages_within_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.pages_within_clicks(_numbered(spark, tables_dir), 3)
+
+
+def hubs_and_authorities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.hubs_and_authorities(G.collapse_duplicate_titles(X.build_link_graph(_lines(spark, tables_dir))))
+
+
 def dump_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     later = X.build_link_graph(read_dump_lines(spark, later_dump_path(tables_dir)))
     return C.dump_changes(_pages(spark, tables_dir), G.collapse_duplicate_titles(later))
@@ -385,6 +407,25 @@ def rank_later_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.rank_later_dump(spark, dump_path(tables_dir), later_dump_path(tables_dir))
 
 
+# How pages hang together.
+
+
+def _numbered(spark: SparkSession, tables_dir: str) -> N.NumberedGraph:
+    return N.number_pages(G.collapse_duplicate_titles(X.build_link_graph(_lines(spark, tables_dir))))
+
+
+def mutual_reach_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.mutual_reach_groups(_numbered(spark, tables_dir))
+
+
+def neighbour_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.neighbour_triangles(_numbered(spark, tables_dir))
+
+
+def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.core_numbers(_numbered(spark, tables_dir))
+
+
 # Sketches.
 
 

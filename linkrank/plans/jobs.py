@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.extract import build_link_graph, page_count, reason_counts, validate_dump_lines
 from linkrank.operators.graph import collapse_duplicate_titles, record_titles
 from linkrank.operators.order import top_ranks
+from linkrank.operators.pages import join_page_lines as whole_pages
 from linkrank.operators.rank import (
     base_of,
     continue_ranks,
@@ -74,6 +75,23 @@ def quarantine_lines(
     return flagged
 
 
+def join_page_lines(
+    spark: SparkSession, source: str | list[str] | DataFrame, output_path: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """Write every finished page on one line, whatever lines it was spread over.
+
+    ``{output_path}/text`` gets plain text files that :func:`rank_text_dump`
+    takes as input, ``{output_path}/pages`` the same lines with where each page
+    began. Returns those rows read back.
+    """
+    refuse_existing(spark, f"{output_path}/text", mode)
+    pages = whole_pages(dump_lines_of(spark, source)).select("dump_file", "line_no", "place", "line")
+    pages.write.mode(mode).parquet(f"{output_path}/pages")
+    pages = spark.read.schema(pages.schema).parquet(f"{output_path}/pages")
+    pages.select("line").write.mode(mode).text(f"{output_path}/text")
+    return pages
+
+
 def _ranked_from_state(
     spark: SparkSession,
     state: DataFrame,
@@ -244,9 +262,11 @@ def rank_history(
 
     Writes the collapsed pages once to ``{history_path}/pages`` and each
     round's ranks to ``{history_path}/ranks/round=k`` as soon as the round
-    is done; the next round starts from the table just written, so a run
-    can restart from any finished round.
+    is done; the next round starts from the table just written. A run can
+    restart from any finished round, see :func:`resume_history`. Overwriting
+    replaces all rounds of an earlier run.
     """
+    refuse_existing(spark, f"{history_path}/ranks", mode)
     lines = dump_lines_of(spark, source)
     n = page_count(lines)
     records = stored(build_link_graph(lines), "records")
@@ -255,14 +275,52 @@ def rank_history(
     )
 
     def keep(k: int, ranks: DataFrame) -> DataFrame:
-        path = f"{history_path}/ranks/round={k}"
-        ranks.select("title", "rank").write.mode(mode).parquet(path)
-        return spark.read.schema("title STRING, rank DOUBLE").parquet(path)
+        return _keep_round(spark, history_path, k, ranks, mode if k == 1 else "append")
 
     rank_records(records, n, iterations, damping, partitions, on_round=keep)
-    return spark.read.schema("title STRING, rank DOUBLE, round INT").parquet(
-        f"{history_path}/ranks"
-    ).select("round", "title", "rank")
+    return read_history(spark, history_path)
+
+
+def _keep_round(spark: SparkSession, history_path: str, k: int, ranks: DataFrame, mode: str) -> DataFrame:
+    """Add one round to a history and read it back."""
+    rows = ranks.select("title", "rank", F.lit(k).alias("round"))
+    # Overwriting means the whole table here, not only the rounds that come again.
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
+    writer.partitionBy("round").parquet(f"{history_path}/ranks")
+    return spark.read.schema("title STRING, rank DOUBLE").parquet(f"{history_path}/ranks/round={k}")
+
+
+def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """``(round, title, rank)`` for every round that a history holds."""
+    kept = spark.read.schema("title STRING, rank DOUBLE, round INT").parquet(f"{history_path}/ranks")
+    return kept.select("round", "title", "rank")
+
+
+def resume_history(
+    spark: SparkSession,
+    history_path: str,
+    output_path: str,
+    after: int,
+    iterations: int = 10,
+    damping: float = 0.85,
+    mode: str = "errorifexists",
+) -> DataFrame:
+    """Go on from round ``after`` of a history to round ``iterations``: ``(round, title, rank)``.
+
+    The history is only read; the new rounds make one of their own at
+    ``output_path``, with the same pages, so that it can be resumed in turn.
+    """
+    refuse_existing(spark, f"{output_path}/ranks", mode)
+    ranks = read_history(spark, history_path).where(F.col("round") == after).select("title", "rank")
+    if ranks.isEmpty():
+        raise ValueError(f"{history_path} has no round {after}")
+    pages = spark.read.schema("title STRING, links ARRAY<STRING>").parquet(f"{history_path}/pages")
+    write_graph(pages, f"{output_path}/pages", mode)
+    graph = prepare_graph(pages)
+    ranks = _keep_round(spark, output_path, after, ranks, mode)
+    for k in range(after + 1, iterations + 1):
+        ranks = _keep_round(spark, output_path, k, spread(graph, ranks, damping), "append")
+    return read_history(spark, output_path)
 
 
 def _round_change(ranks: DataFrame, previous: DataFrame) -> DataFrame:
