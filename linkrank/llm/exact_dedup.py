@@ -189,27 +189,28 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _RESULT = ("doc_id", "keep_id", "group_size", "digest")
 
 
-def _digest() -> Column:
+def _digest(text: str = "text") -> Column:
     """The SHA-256 of a row's text with A-Z lower-cased; a null text is empty."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = F.coalesce(F.col(text).cast("string"), F.lit(""))
     return F.unhex(F.sha2(F.translate(text, _UPPER, _LOWER).cast("binary"), 256))
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
     """The documents without exact copies: of equal texts the largest ``doc_id`` stays, in one row."""
-    copies = exact_groups(documents).where("group_size > 1").select("doc_id", "keep_id", F.col("digest").alias("_digest"))
+    copies = exact_groups(documents).where("group_size > 1").select("doc_id", "keep_id", "digest")
     copies = stored(copies.distinct(), "copies")
-    named = documents.where(F.col("doc_id").isNotNull())
+    # A document's own columns travel in one, so that no name clashes.
+    rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
     # Only rows whose id has copies are told apart by text.
     copied = (
-        maybe_in(named, "doc_id", key_filter(copies, "doc_id"))
+        maybe_in(rows, "doc_id", key_filter(copies, "doc_id"))
         .join(copies.select("doc_id"), "doc_id", "left_semi")
-        .withColumn("_digest", _digest())
-        .join(copies.where("doc_id != keep_id"), ["doc_id", "_digest"], "left_anti")
+        .withColumn("digest", _digest("row.text"))
+        .join(copies.where("doc_id != keep_id"), ["doc_id", "digest"], "left_anti")
     )
     # A text without copies stays as well when its id is that of another text with some.
-    kept = copied.dropDuplicates(["doc_id", "_digest"]).select(*documents.columns)
-    return named.join(copies, "doc_id", "left_anti").select(*documents.columns).unionByName(kept)
+    kept = copied.dropDuplicates(["doc_id", "digest"]).select("row.*")
+    return rows.join(copies, "doc_id", "left_anti").select("row.*").unionByName(kept)
 
 
 def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

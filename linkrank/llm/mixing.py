@@ -137,41 +137,35 @@ def mix(
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix as documents: each once per time it is taken, the one at the cut shortened to its share."""
-    source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    taken = stored(
-        mix(documents, **options).select(
-            "doc_id", source.alias("_source"), F.col("size").alias("_size"), F.col("taken").alias("_taken")
-        ),
-        "taken",
-    )
+    source = lambda name: F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(""))
+    taken = stored(mix(documents, **options).select("doc_id", source("source").alias("source"), "size", "taken"), "taken")
     repeated = stored(taken.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
-    once = documents.join(taken.where("_taken > 0").join(repeated, "doc_id", "left_anti"), "doc_id")
+    # A document's own columns travel in one, so that no name clashes.
+    packed = documents.select("doc_id", F.struct("*").alias("row"))
+    once = packed.join(taken.where("taken > 0").join(repeated, "doc_id", "left_anti"), "doc_id")
     # Rows that share an id are numbered, so that each gets what was taken of one; those of equal size can swap.
-    alike = ["doc_id", "_source", "_size"]
+    alike = ["doc_id", "source", "size"]
     rows = (
-        maybe_in(documents, "doc_id", key_filter(repeated, "doc_id"))
+        maybe_in(packed, "doc_id", key_filter(repeated, "doc_id"))
         .join(repeated, "doc_id", "left_semi")
-        .withColumn("_source", source)
-        .withColumn("_size", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"))
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*alike).orderBy("text")))
+        .withColumn("source", source("row.source"))
+        .withColumn("size", F.regexp_count(F.coalesce("row.text", F.lit("")), F.lit(WORD)).cast("long"))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*alike).orderBy("row.text")))
     )
     places = taken.join(repeated, "doc_id", "left_semi").withColumn(
-        "_place", F.row_number().over(Window.partitionBy(*alike).orderBy("_taken"))
+        "place", F.row_number().over(Window.partitionBy(*alike).orderBy("taken"))
     )
-    both = once.unionByName(rows.join(places.where("_taken > 0"), [*alike, "_place"]).drop("_place"))
-    full = F.floor(F.col("_taken") / F.col("_size")).cast("int")
-    rest = (F.col("_taken") % F.col("_size")).cast("int")
+    both = once.unionByName(rows.join(places.where("taken > 0"), [*alike, "place"]).drop("place"))
+    full = F.floor(F.col("taken") / F.col("size")).cast("int")
+    rest = (F.col("taken") % F.col("size")).cast("int")
     words = F.array_repeat(F.lit(None).cast("int"), full)
     copies = F.when(rest > 0, F.concat(words, F.array(rest))).otherwise(words)
-    stripped = F.regexp_replace("text", r"^[\x20\x09-\x0D]+", "")
+    stripped = F.regexp_replace("row.text", r"^[\x20\x09-\x0D]+", "")
     pieces = F.split(stripped, rf"(?<=[\x20\x09-\x0D])(?={WORD})")
-    shortened = F.array_join(F.slice(pieces, F.lit(1), F.col("_words")), "")
-    text = F.when(F.col("_words").isNull(), F.col("text")).otherwise(shortened)
-    return (
-        both.withColumn("_words", F.explode(copies))
-        .withColumn("text", text)
-        .select(*documents.columns)
-    )
+    shortened = F.array_join(F.slice(pieces, F.lit(1), F.col("words")), "")
+    text = F.when(F.col("words").isNull(), F.col("row.text")).otherwise(shortened)
+    taken_rows = both.select("row", F.explode(copies).alias("words"))
+    return taken_rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:

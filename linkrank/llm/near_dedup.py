@@ -47,26 +47,29 @@ def hash_factors(seed: int, *shape: int) -> np.ndarray:
 FACTORS = hash_factors(11, TOKENS)
 
 
+#: Most words whose hashes a task keeps at a time, about 30 MB.
+KEPT_WORDS = 1 << 18
+
+
 class WordHashes(dict):
+    """Hashes of the words a task has met; they go when the task ends."""
+
     def __missing__(self, word: bytes) -> int:
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
 
 
-_words = WordHashes()
-
-
-def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
+def shingle_sets(texts: list[bytes], hashes: WordHashes) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes; with fewer words, the whole sequence as one."""
-    if len(_words) > 1_000_000:
-        _words.clear()
     for text in texts:
+        if len(hashes) > KEPT_WORDS:
+            hashes.clear()
         words = text.lower().split()
         width = min(WIDTH, len(words))
         if not width:
             yield np.empty(0, np.uint64)
             continue
-        hashed = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
+        hashed = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
         out = np.full(len(words) - width + 1, width, np.uint64)
         for k in range(width):
             out = (out ^ hashed[k : k + len(out)]) * MIX
@@ -85,9 +88,10 @@ def minwise(shingles: np.ndarray, factors: np.ndarray = FACTORS) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
     for rows, texts in text_slices(batches, 1 << 22):
         with without_gc():
-            sets = list(shingle_sets(texts))
+            sets = list(shingle_sets(texts, hashes))
         tokens = np.concatenate([minwise(s) for s in sets]).view(np.int32)
         yield pa.RecordBatch.from_arrays(
             [
@@ -202,12 +206,13 @@ def _paths(trees: int, depth: int):
     factors = hash_factors(12, trees, depth - 1)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for rows, texts in text_slices(batches, 1 << 20):
             roots = rows.column("roots")
             counts = roots.value_lengths().to_numpy()
             tree, node = (c.to_numpy() for c in roots.flatten().flatten())
             ends, nodes = np.cumsum(counts), np.empty((len(tree), depth - 1), np.uint64)
-            for shingles, end, n in zip(shingle_sets(texts), ends, counts):
+            for shingles, end, n in zip(shingle_sets(texts, hashes), ends, counts):
                 tokens = minwise(shingles, factors[tree[end - n : end]].ravel()).reshape(n, -1)
                 key = node[end - n : end].view(np.uint64)
                 for level in range(depth - 1):
@@ -333,8 +338,9 @@ def near_components(
     groups = weighed.where("blocks = 1").select("doc_id", F.col("root").alias("cluster")).unionByName(in_pairs)
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for rows, some in text_slices(batches, 1 << 22):
-            sets = [s.tobytes() for s in shingle_sets(some)]
+            sets = [s.tobytes() for s in shingle_sets(some, hashes)]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     members = weighed.select("doc_id")
