@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import changes as C
+from linkrank.operators import communities as U
 from linkrank.operators import extract as X
 from linkrank.operators import graph as G
 from linkrank.operators import numbered as N
@@ -422,6 +423,10 @@ def neighbour_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.neighbour_triangles(_numbered(spark, tables_dir))
 
 
+def topic_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.topic_communities(_numbered(spark, tables_dir))
+
+
 def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.core_numbers(_numbered(spark, tables_dir))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.session import scratch_path
 from linkrank.streaming import jobs as J
+from linkrank.streaming import overdue as O
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +50,9 @@ def stream_rank_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream-ranks")
     J.stream_rank_refresh(_lines(spark, tables_dir), out, f"{out}/checkpoint")
     return J.published_ranking(spark, out)
+
+
+def stream_overdue_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = scratch_path(spark, "stream-overdue")
+    O.stream_overdue_pages(_lines(spark, tables_dir), out, f"{out}/checkpoint")
+    return O.open_alerts(spark, out)
