@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.session import stored
+
 # The quantiles reported for the final rank distribution.
 RANK_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -26,7 +28,7 @@ def heavy_targets(edges: DataFrame, share: float = 0.001) -> DataFrame:
     total is a one-number aggregate of the same counts.
     """
     counts = edges.groupBy(F.col("dst").alias("target")).agg(F.count(F.lit(1)).alias("links"))
-    counts = counts.cache()
+    counts = stored(counts, "target-counts")
     total = counts.agg(F.sum("links")).first()[0] or 0
     return counts.where(F.col("links") >= F.lit(share * total))
 

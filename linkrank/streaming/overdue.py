@@ -77,6 +77,8 @@ def stream_overdue_pages(
 
         wanted = changed.where("wanted_since IS NOT NULL").select(F.col("title").alias("target"), "wanted_since", "is_page")
         missing = wanted.where("NOT is_page").select("target", "wanted_since", F.to_date(due).alias("due_day"))
+        # By day, so that a day has few files, and by target within it, so that a busy day has more than one task.
+        missing = missing.repartitionByRange("due_day", "target")
         missing.write.mode("overwrite").partitionBy("due_day").parquet(f"{out}/pending/batch={batch_id}")
         # What fell due since the last batch, and what this one found to be due already.
         pending = spark.read.schema(PENDING).parquet(f"{out}/pending").where(F.col("batch") <= batch_id)
