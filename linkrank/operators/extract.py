@@ -68,10 +68,13 @@ def build_link_graph(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 REASONS = ("null", "empty", "blank", "no_title", "empty_title", "several_titles", "no_text")
 
 
-def line_problem(line: str = "line") -> F.Column:
-    """The first layout problem of a line, or null for a well-formed page."""
+def line_problem(line: str = "line", titles: F.Column | None = None) -> F.Column:
+    """The first layout problem of a line, or null for a well-formed page.
+
+    ``titles`` are the line's title matches, if they have been found already.
+    """
     text = F.col(line)
-    titles = M.title_matches(text)
+    titles = M.title_matches(text) if titles is None else titles
     return (
         F.when(text.isNull(), F.lit("null"))
         .when(text == F.lit(""), F.lit("empty"))

@@ -17,7 +17,7 @@ from linkrank.functions.markup import (
     is_counted_line,
     namespace_prefix_of,
     out_degree_of,
-    title_of,
+    title_matches,
 )
 from linkrank.operators.extract import line_problem
 from linkrank.operators.graph import dangling_pages, link_edges, orphan_pages, resolve_links
@@ -174,15 +174,21 @@ def saved_state_drift(saved_titles: DataFrame, dump_titles: DataFrame) -> DataFr
 
 
 def dump_file_report(lines: DataFrame) -> DataFrame:
-    """Per dump file: lines, counted lines, records, flagged lines, titles."""
-    title = title_of("line")
-    record_title = F.when(title != F.lit(""), title)
-    return lines.groupBy("dump_file").agg(
+    """Per dump file: lines, counted lines, records, flagged lines, titles. Titles are matched once a line."""
+    matched = lines.select("dump_file", "line", title_matches("line").alias("titles"))
+    title = F.try_element_at("titles", F.lit(-1))
+    judged = matched.select(
+        "dump_file",
+        is_counted_line("line").alias("counted"),
+        F.when(title != F.lit(""), title).alias("title"),
+        line_problem("line", F.col("titles")).alias("problem"),
+    )
+    return judged.groupBy("dump_file").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(is_counted_line("line")).alias("counted"),
-        F.count(record_title).alias("records"),
-        F.count(line_problem("line")).alias("flagged"),
-        F.count_distinct(record_title).alias("titles"),
+        F.count_if("counted").alias("counted"),
+        F.count("title").alias("records"),
+        F.count("problem").alias("flagged"),
+        F.count_distinct("title").alias("titles"),
     )
 
 
@@ -294,7 +300,7 @@ def rank_distribution(ranks: DataFrame, base: float = 0.15) -> DataFrame:
 def graph_summary(lines: DataFrame, records: DataFrame, pages: DataFrame) -> DataFrame:
     """One row of corpus and graph counts for checking an extraction run.
 
-    Each count is its own aggregate; they are stacked as ``(metric,
+    Counts of the same rows share one aggregate; they are stacked as ``(metric,
     value)`` rows and turned into one row, with no join between them.
     """
     edges = link_edges(records)
@@ -319,10 +325,10 @@ def graph_summary(lines: DataFrame, records: DataFrame, pages: DataFrame) -> Dat
     stacked = None
     names: list[str] = []
     for part in parts:
-        for name in part.columns:
-            names.append(name)
-            one = part.select(F.lit(name).alias("metric"), F.col(name).cast("long").alias("value"))
-            stacked = one if stacked is None else stacked.unionByName(one)
+        names += part.columns
+        metrics = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("long").alias("value")) for m in part.columns]
+        rows = part.select(F.inline(F.array(*metrics)))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
     return stacked.agg(
         *[F.max(F.when(F.col("metric") == F.lit(m), F.col("value"))).alias(m) for m in names]
     ).select(*[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in names])

@@ -62,3 +62,10 @@ def test_plan_stays_bounded_over_many_rounds(spark):
     size50 = len(ranks50._jdf.queryExecution().optimizedPlan().toString())
     assert size50 <= size10 * 1.5
     assert {r["title"] for r in ranks50.collect()} == set("ABCD")
+
+
+def test_reports_do_shared_work_once(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    optimized = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized(catalog.dump_file_report(spark, tables)).count("<title>") == 1
+    assert optimized(catalog.graph_summary(spark, tables)).count("LeftSemi") == 1
