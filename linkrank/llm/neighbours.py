@@ -68,32 +68,51 @@ class Rotation:
             plane[:, :d] = level >> bit & 1
             plane = np.packbits(plane, axis=1).view(np.uint64)
             for k in range(plane.shape[1]):
-                picked += np.bitwise_count(plane[:, k, None] & codes.words[None, :, k]).astype(np.int32) << bit
+                common = np.bitwise_count(plane[:, k, None] & codes.words[None, :, k])
+                picked += np.left_shift(common, bit, dtype=np.int32)
+        # The estimate is a line in the picked sum; one pass for each of its terms, in single precision.
         ones = np.bitwise_count(codes.words).sum(1, dtype=np.int64)
-        along = (2 * (picked * step + low * ones) - turned.sum(1, keepdims=True)) / np.sqrt(d)
-        scale = codes.norm / codes.match
-        size = np.linalg.norm(turned, axis=1, keepdims=True)
-        spread = size * np.sqrt(np.maximum(0, 1 - codes.match**2) / max(1, d - 1)) + step
-        return (queries @ self.centre)[:, None] + along * scale, surety * spread * scale
+        scale = (codes.norm / codes.match / np.sqrt(d)).astype(np.float32)
+        guess = picked * (2 * step).astype(np.float32)
+        guess += (2 * low).astype(np.float32) * ones.astype(np.float32)
+        guess -= turned.sum(1, keepdims=True).astype(np.float32)
+        guess *= scale
+        guess += (queries @ self.centre)[:, None].astype(np.float32)
+        # Two independent errors: what the signs lose, and rounding the query to few bits.
+        size = (turned**2).sum(1, keepdims=True).astype(np.float32)
+        off = size * (np.maximum(0, 1 - codes.match**2) / max(1, d - 1)).astype(np.float32)
+        off += (step**2 / 12).astype(np.float32)
+        np.sqrt(off, out=off)
+        off *= (surety * codes.norm / codes.match).astype(np.float32)
+        return guess, off
 
 
 def nearest_in_block(
     queries: np.ndarray, vectors: np.ndarray, rotation: Rotation, k: int, surety: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best ``k`` candidates of each query: query places, candidate places and exact scores."""
+    """The best ``k`` candidates of each query: query places, candidate places and exact scores.
+
+    The exact scores of a query's ``k`` best guesses set its bar: only vectors
+    whose upper bound reaches the lowest of them are ranked. Some queries at a
+    time share one matrix product over the vectors that any of them needs.
+    """
     codes = rotation.encode(vectors)
+    k = min(k, len(vectors))
     found = []
     for start in range(0, len(queries), 32):
         some = queries[start : start + 32]
         guess, off = rotation.estimate(some, codes, surety)
-        if len(vectors) > k:
-            bar = np.partition(guess - off, len(vectors) - k, axis=1)[:, len(vectors) - k, None]
-            q, c = np.nonzero(guess + off >= bar)
-        else:
-            q, c = np.nonzero(np.ones_like(guess, bool))
-        score = np.concatenate(
-            [np.einsum("ij,ij->i", some[q[i : i + 65536]], vectors[c[i : i + 65536]]) for i in range(0, len(q), 65536)]
-        )
+        likely = np.argpartition(guess, len(vectors) - k, axis=1)[:, len(vectors) - k :]
+        bar = np.einsum("ij,ikj->ik", some, vectors[likely]).min(1, keepdims=True)
+        reach = np.add(guess, off, out=guess) >= bar
+        np.put_along_axis(reach, likely, True, axis=1)
+        needed = np.flatnonzero(reach.any(0))
+        rough = np.where(reach[:, needed], some @ vectors[needed].T, -np.inf)
+        # A product's last digits depend on its shape: near ties stay in until each pair has its own sum.
+        last = np.partition(rough, len(needed) - k, axis=1)[:, len(needed) - k, None]
+        q, c = np.nonzero(rough >= last - 1e-9 * np.abs(last))
+        c = needed[c]
+        score = np.einsum("ij,ij->i", some[q], vectors[c])
         order = np.lexsort((c, -score, q))
         q, c, score = q[order], c[order], score[order]
         place = np.arange(len(q)) - np.searchsorted(q, q)
