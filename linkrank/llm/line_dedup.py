@@ -1,11 +1,10 @@
 """Lines that repeat across documents, found through levelled sorted runs.
 
-A batch of documents leaves one run: its line hashes, sorted, each with the
-number of documents that hold it and the largest id among them. Runs gather
-on levels; a full level is merged into one run of the next, so a new batch
-touches few old runs however many batches there were. When a batch's lines
-are to be cleaned, they are joined with the runs, and those whose entry names
-another document as the keeper go.
+Documents come in batches. A batch's line hashes are anti-joined with the
+runs so far: what no run holds becomes a run of its own, what one does hold is
+kept aside as a count. So no two runs share a hash, and a full level is put
+together as one run of the next without counting again. Runs are bucketed and
+sorted by hash, so only the new batch moves for these joins.
 
 Lines end at a line feed. Rows without a document id are left out, a null
 text is one empty line, and rows that repeat an id count as one document
@@ -14,14 +13,16 @@ each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import key_filter, maybe_in, read_table, texts_of
+from linkrank.llm.tables import key_filter, maybe_in, read_table, tasks_for, texts_of
 from linkrank.session import stored
 
 BLANKS = b" \t\n\v\f\r"
@@ -52,40 +53,72 @@ def line_keys(texts: DataFrame, shortest: int) -> DataFrame:
 
 
 class LineRuns:
-    """Sorted runs of line hashes on levels; ``fanout`` runs of a level become one of the next."""
+    """Sorted runs of line hashes on levels; ``fanout`` runs of a level become one of the next.
 
-    def __init__(self, fanout: int = 4):
+    Runs are catalog tables ``(key, docs, keeper)``: how many documents of one
+    batch hold the line, and the largest id among them. :meth:`drop` removes them.
+    """
+
+    def __init__(self, spark: SparkSession, fanout: int = 4):
+        self.spark = spark
         self.fanout = fanout
-        self.levels: list[list[DataFrame]] = [[]]
+        self.levels: list[list[str]] = [[]]
+        self.again: list[DataFrame] = []
+        self._made: list[str] = []
 
     def add(self, keys: DataFrame) -> None:
-        """Take in a batch of ``(key, doc_id)`` rows as a run of its own."""
-        one = keys.select("key", F.lit(1).cast("long").alias("docs"), F.col("doc_id").alias("keeper"))
-        self._put(0, one)
-
-    def _put(self, level: int, rows: DataFrame) -> None:
-        run = rows.groupBy("key").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
+        """Take in a batch of ``(key, doc_id)`` rows, once per document and line, in any order of batches."""
+        counted = keys.groupBy("key").agg(
+            F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("keeper")
+        )
+        batch = fresh = self._save(counted)
+        if runs := [run for level in self.levels for run in level]:
+            unseen = self.spark.table(batch)
+            for run in runs:
+                unseen = unseen.join(self.spark.table(run), "key", "left_anti")
+            fresh = self._save(unseen)
+            seen = self.spark.table(batch).join(self.spark.table(fresh), "key", "left_anti")
+            self.again.append(stored(seen, "lines-again"))
+            self._drop(batch)
+        self._put(0, fresh)
+
+    def _put(self, level: int, run: str) -> None:
         if level == len(self.levels):
             self.levels.append([])
-        self.levels[level].append(stored(run.sortWithinPartitions("key"), f"lines-{level}"))
+        self.levels[level].append(run)
         if len(self.levels[level]) == self.fanout:
-            merged, self.levels[level] = self._union(self.levels[level]), []
+            full, self.levels[level] = self.levels[level], []
+            merged = self._save(self._union(map(self.spark.table, full)))
+            for old in full:
+                self._drop(old)
             self._put(level + 1, merged)
 
+    def _save(self, rows: DataFrame) -> str:
+        name, buckets = f"line_run_{uuid.uuid4().hex}", tasks_for(self.spark)
+        self._made.append(name)
+        rows.repartition(buckets, "key").write.bucketBy(buckets, "key").sortBy("key").saveAsTable(name)
+        return name
+
+    def _drop(self, name: str) -> None:
+        self._made.remove(name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def drop(self) -> None:
+        """Remove all runs; nothing read from them can be computed afterwards."""
+        for name in list(self._made):
+            self._drop(name)
+
     @staticmethod
-    def _union(runs: list[DataFrame]) -> DataFrame:
-        out = runs[0]
-        for run in runs[1:]:
-            out = out.unionByName(run)
-        return out
+    def _union(tables: Iterable[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, tables)
 
     def repeated(self, least: int) -> DataFrame:
         """``(key, keeper)`` of the lines that at least ``least`` documents hold."""
-        runs = [run for level in self.levels for run in level]
-        rows = runs[0] if len(runs) == 1 else self._union(runs).groupBy("key").agg(
-            F.sum("docs").alias("docs"), F.max("keeper").alias("keeper")
-        )
-        return rows.where(F.col("docs") >= least).select("key", "keeper")
+        # Spark 4.1 groups a union of bucketed tables alone without a shuffle, and so splits keys. The counts kept
+        # aside, which exist whenever there are several runs, are not bucketed and prevent that.
+        rows = self._union([*(self.spark.table(run) for level in self.levels for run in level), *self.again])
+        total = rows.groupBy("key").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
+        return total.where(F.col("docs") >= least).select("key", "keeper")
 
 
 def without_keys(shortest: int):
@@ -115,23 +148,30 @@ def without_keys(shortest: int):
     return rewrite
 
 
-def dedup_lines(documents: DataFrame, shortest: int = 20, least: int = 3, batches: int = 2) -> DataFrame:
+def dedup_lines(
+    documents: DataFrame, shortest: int = 20, least: int = 3, batches: int = 5, fanout: int = 4
+) -> DataFrame:
     """``(doc_id, text, n_lines, n_dropped)``: documents without the lines that others repeat.
 
     A line of at least ``shortest`` characters that at least ``least``
     documents hold stays only in the one with the largest id. ``batches``
-    ranges of ids are taken in one after the other.
+    ranges of ids are taken in one after the other; how many there are does
+    not change the result.
     """
     texts = texts_of(documents)
+    keys = stored(line_keys(texts, shortest), "line-keys")
     cuts = texts.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.05) if batches > 1 else []
     bounds = [None, *sorted({int(c) for c in cuts}), None]
-    runs = LineRuns()
-    for low, high in zip(bounds, bounds[1:]):
-        batch = texts if low is None else texts.where(F.col("doc_id") > low)
-        runs.add(line_keys(batch if high is None else batch.where(F.col("doc_id") <= high), shortest))
-    repeated = stored(runs.repeated(least), "repeated-lines")
+    runs = LineRuns(documents.sparkSession, fanout)
+    try:
+        for low, high in zip(bounds, bounds[1:]):
+            batch = keys if low is None else keys.where(F.col("doc_id") > low)
+            runs.add(batch if high is None else batch.where(F.col("doc_id") <= high))
+        repeated = stored(runs.repeated(least), "repeated-lines")
+    finally:
+        runs.drop()
     # Only lines that may be listed are worth moving to the join.
-    candidates = maybe_in(line_keys(texts, shortest), "key", key_filter(repeated, "key"))
+    candidates = maybe_in(keys, "key", key_filter(repeated, "key"))
     drops = (
         candidates.join(repeated, "key")
         .where("doc_id != keeper")
