@@ -8,9 +8,9 @@ batch in a folder named by its batch id and overwrite it, so a replayed
 batch replaces its own output instead of adding to it.
 
 Each line is judged on its own, as in the batch jobs, so per-line work
-needs no state. Jobs that need all lines seen so far (the page count, the
-wanted pages, the ranking) either keep Spark's streaming state or read the
-accumulated graph table after each batch.
+needs no state. Of the jobs that need all lines seen so far, the page count
+keeps Spark's streaming state, the wanted pages merge each batch into totals
+per target, and the ranking reads the accumulated graph table.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from linkrank.functions.markup import is_counted_line
 from linkrank.operators.extract import build_link_graph, validate_dump_lines
 from linkrank.operators.graph import link_edges
 from linkrank.operators.rank import rank_records
-from linkrank.operators.reports import missing_link_targets
 from linkrank.schemas import DUMP_LINES
 from linkrank.sources.ranking_file import read_ranks, write_ranks
 
@@ -137,10 +136,41 @@ def accumulated_count(spark: SparkSession, graph_root: str) -> int:
     return int(total.first()[0] or 0)
 
 
-def wanted_pages(spark: SparkSession, graph_root: str) -> DataFrame:
-    """Targets no record seen so far has as title, from the graph table."""
-    records = accumulated_records(spark, graph_root).select("title", "links")
-    return missing_link_targets(link_edges(records), records.select("title").distinct())
+def _merge_wanted(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Add one batch to the totals per target; returns the targets that no title seen so far equals.
+
+    A sender counts once for a target however many records it has, so a
+    batch whose titles came before looks up what those linked to. No other
+    earlier links are read.
+    """
+    spark = batch.sparkSession
+
+    def kept(name: str, rows: DataFrame) -> DataFrame:
+        """Write the batch's part of a state table; returns the parts of all batches up to this one."""
+        rows.write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
+        parts = spark.read.schema(rows.schema).parquet(f"{out}/{name}")
+        return parts.where(F.col("batch") <= batch_id)
+
+    records = build_link_graph(batch).persist()
+    pairs = link_edges(records).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
+    pairs = kept("pairs", pairs)
+    titles = kept("titles", records.select("title").distinct())
+    records.unpersist()
+    is_new = F.col("batch") == batch_id
+    added = pairs.where(is_new).select("src", "dst", "links")
+    again = titles.where(is_new).join(titles.where(~is_new), "title", "left_semi").select(F.col("title").alias("src"))
+    counted = F.lit(1)
+    if not again.isEmpty():
+        known = pairs.where(~is_new).join(again, "src", "left_semi").select("src", "dst").distinct()
+        added = added.join(known.withColumn("known", F.lit(1)), ["src", "dst"], "left")
+        counted = F.lit(1) - F.coalesce("known", F.lit(0))
+    totals = added.select(F.col("dst").alias("target"), "links", counted.cast("long").alias("pages"))
+    before = latest_published(spark, out, batch_id)
+    if before is not None:
+        totals = totals.unionByName(spark.read.schema(totals.schema).parquet(f"{out}/totals/batch={before}"))
+    totals = totals.groupBy("target").agg(F.sum("links").alias("links"), F.sum("pages").alias("pages"))
+    totals = kept("totals", totals).where(is_new).select("target", "links", "pages")
+    return totals.join(titles, totals["target"] == titles["title"], "left_anti")
 
 
 def stream_wanted_pages(
@@ -152,18 +182,16 @@ def stream_wanted_pages(
 ) -> StreamingQuery:
     """Refresh the wanted-pages list after every batch.
 
-    Records of each batch are added to a graph table under ``{out}/graph``;
-    the list over everything seen so far is then rewritten to
+    Totals per target, over everything seen so far, are kept in
+    ``{out}/totals`` and grow by each batch's links; the list goes to
     ``{out}/wanted/batch=<id>``. A target drops out as soon as a record
     with its title arrives, in whichever batch.
     """
     spark = lines.sparkSession
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        _accumulate(batch, batch_id, f"{out}/graph")
-        wanted_pages(spark, f"{out}/graph").write.mode("overwrite").parquet(
-            f"{out}/wanted/batch={batch_id}"
-        )
+        wanted = _merge_wanted(batch, batch_id, out)
+        wanted.write.mode("overwrite").parquet(f"{out}/wanted/batch={batch_id}")
         _publish(spark, out, batch_id)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh)
@@ -209,14 +237,16 @@ def _publish(spark: SparkSession, out: str, batch_id: int) -> None:
     marker.write.mode("overwrite").parquet(f"{out}/published/batch={batch_id}")
 
 
-def latest_published(spark: SparkSession, out: str) -> int | None:
-    """The highest batch id with a published result, or None."""
+def latest_published(spark: SparkSession, out: str, before: int | None = None) -> int | None:
+    """The highest batch id with a published result, or None; with ``before``, only lower ids count."""
     try:
         markers = spark.read.schema("batch_id BIGINT").parquet(f"{out}/published")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+    if before is not None:
+        markers = markers.where(markers["batch_id"] < before)
     return markers.agg(F.max("batch_id")).first()[0]
 
 

@@ -87,3 +87,29 @@ def test_wanted_pages_drop_targets_that_arrive_later(spark, out_dir):
     assert {r["target"] for r in first} == {"Later"}
     targets = {r["target"] for r in J.published_wanted(spark, out).collect()}
     assert targets == set()
+
+
+def test_wanted_pages_count_a_sender_once_across_batches(spark, out_dir):
+    # Made-up pages: A comes in every batch, with old and new links; one batch holds no page at all.
+    batches = [
+        [page_line("A", "[[X]] [[X]] [[Y]]"), page_line("B", "[[X]]")],
+        [page_line("A", "[[X]] [[Z]]"), page_line("C", "[[Y]] [[D]]")],
+        ["", "no page"],
+        [page_line("A", "[[X]] [[Z]]"), page_line("D", "[[Y]]"), page_line("A", "[[Z]]")],
+    ]
+    landing, out = os.path.join(out_dir, "landing"), os.path.join(out_dir, "wanted")
+    os.makedirs(landing)
+    for k, lines in enumerate(batches):
+        land(landing, f"part-{k}.parquet", lines, 10 * k)
+        J.stream_wanted_pages(J.dump_line_stream(spark, landing), out, os.path.join(out_dir, "checkpoint"))
+    got = {r["target"]: (r["links"], r["pages"]) for r in J.published_wanted(spark, out).collect()}
+    assert got == {"X": (5, 2), "Y": (3, 3), "Z": (3, 1)}
+
+
+def test_a_replayed_batch_counts_once(spark, out_dir):
+    rows = [("wiki.xml", k, line) for k, line in enumerate(FIRST)]
+    batch = spark.createDataFrame(rows, "dump_file string, line_no long, line string")
+    for batch_id in (0, 0, 1, 1):
+        wanted = J._merge_wanted(batch, batch_id, out_dir).collect()
+        J._publish(spark, out_dir, batch_id)
+    assert [tuple(r) for r in wanted] == [("Later", 2, 1)]
