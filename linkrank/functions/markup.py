@@ -29,6 +29,9 @@ REDIRECT_PATTERN = r"^[^>]*>(?i:#redirect) *\[\[(.*?)\]\]"
 IOTA_SMALL = "".join(map(chr, [*range(0x1F80, 0x1F88), *range(0x1F90, 0x1F98), *range(0x1FA0, 0x1FA8), 0x1FB3, 0x1FC3, 0x1FF3]))
 IOTA_CAPITAL = "".join(map(chr, [*range(0x1F88, 0x1F90), *range(0x1F98, 0x1FA0), *range(0x1FA8, 0x1FB0), 0x1FBC, 0x1FCC, 0x1FFC]))
 
+# A word: letters, marks and decimal digits of any script.
+WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
+
 # Characters that make a line blank: tab, newline, vertical tab, form feed,
 # carriage return and space (U+0009 to U+000D and U+0020).
 BLANK_PATTERN = r"^[\t\n\u000B\f\r ]+\z"
@@ -66,6 +69,17 @@ def bodies_of(line: str | Column = "line") -> Column:
     return F.regexp_extract_all(line_text(line), F.lit(TEXT_PATTERN), 1)
 
 
+def after_start_tag(body: Column) -> Column:
+    """A text body without the rest of its start tag: what follows the first '>', '' without one."""
+    end = F.instr(body, ">")
+    return F.when(end > 0, F.substr(body, end + F.lit(1))).otherwise(F.lit(""))
+
+
+def words_of(text: Column) -> Column:
+    """All words of a text in order, each in lower case; entities and links are read as plain text."""
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), F.lower)
+
+
 def strip_brackets(target: Column) -> Column:
     """Remove every '[[' and then every ']]' left inside a link capture.
 

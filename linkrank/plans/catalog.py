@@ -24,6 +24,7 @@ from linkrank.operators import rank as R
 from linkrank.operators import reach as W
 from linkrank.operators import redirects as D
 from linkrank.operators import reports as P
+from linkrank.operators import search as Q
 from linkrank.operators import sketches as S
 from linkrank.operators import structure as T
 from linkrank.plans import jobs as J
@@ -431,6 +432,10 @@ def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.core_numbers(_numbered(spark, tables_dir))
 
 
+def pages_by_word(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.pages_by_word(Q.page_words(_lines(spark, tables_dir)), rank_pages(spark, tables_dir))
+
+
 # Sketches.
 
 
