@@ -3,8 +3,8 @@
 Each vector, less a common centre, is rotated and kept as its signs, packed,
 with two correction scalars. From these the inner product with a query is
 estimated together with an error bound. Candidates whose upper bound reaches
-the query's k-th best lower bound are ranked by the original vectors in
-double precision.
+the exact scores of the query's k best estimates are ranked by the original
+vectors in double precision.
 
 Queries and candidates meet block by block, so no task holds either side
 whole. Equal vectors are one candidate that stands for its smallest ids.
