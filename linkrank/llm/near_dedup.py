@@ -10,8 +10,10 @@ nodes are compared exhaustively on the minwise tokens, which leaves clusters of
 possible links. The links themselves are confirmed on full shingle sets.
 
 Documents with equal sets are one from the start, so copies cost nothing.
-Nodes that no token splits are compared block by block, and so are clusters
-too large for one task: every two documents of a cluster meet at any size.
+In a node that no token splits, most documents are like its first one. Those
+join its cluster by that one comparison; only the others are compared with all
+of the node, block by block. Clusters too large for one task are confirmed in
+blocks as well: every two documents of a cluster meet at any size.
 
 Rows without a document id are left out. Texts without words are linked with
 nothing.
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.bpe import text_slices
 from linkrank.llm.components import connected_components
-from linkrank.llm.tables import key_filter, maybe_in, read_table, tasks_for, texts_of, without_gc
+from linkrank.llm.tables import BITMAP_BITS, key_filter, maybe_in, read_table, tasks_for, texts_of, without_gc
 from linkrank.session import stored
 
 WIDTH = 5
@@ -232,8 +234,14 @@ def _paths(trees: int, depth: int):
     return follow
 
 
-def nodes_of(sketches: DataFrame, texts: DataFrame, trees: int, node_size: int, depth: int) -> DataFrame:
-    """``(doc_id, node)``: every document's final node in each tree, unless it is alone there."""
+def nodes_of(
+    sketches: DataFrame, texts: DataFrame, trees: int, node_size: int, depth: int, least: float
+) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, node)``: every document's final node in each tree, unless it is alone there; and links ``(a, b)``.
+
+    The links hang documents of a node that stays large on its first one, if
+    ``least`` of their minwise tokens agree.
+    """
     roots = sketches.select("doc_id", F.posexplode(F.slice("tokens", 1, trees)).alias("tree", "token")).select(
         "doc_id", "tree", F.xxhash64("tree", F.array("token")).alias("node")
     )
@@ -242,12 +250,35 @@ def nodes_of(sketches: DataFrame, texts: DataFrame, trees: int, node_size: int,
     final = shared.select("doc_id", "node", "size")
     if depth > 1:
         final = final.where(F.col("size") <= node_size).unionByName(_ends(shared, texts, trees, node_size, depth))
-    # Nodes that stay large meet block by block: each document with its own block and every other.
-    blocks = F.ceil(F.col("size") / node_size).cast("int")
-    block = F.pmod(F.xxhash64("doc_id"), blocks.cast("long")).cast("int")
-    return final.select(
-        "doc_id", "node", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
-    ).select("doc_id", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"))
+    final = stored(final, "path-ends")
+    rest, links = _like_the_first(final.where(F.col("size") > node_size), sketches, node_size, least)
+    return final.where(F.col("size") <= node_size).select("doc_id", "node").unionByName(rest), links
+
+
+def _like_the_first(large: DataFrame, sketches: DataFrame, node_size: int, least: float) -> tuple[DataFrame, DataFrame]:
+    """Links of large nodes' documents to the first one there, and ``(doc_id, node)`` for what must still meet.
+
+    Documents like the first are in one cluster already. The others meet each
+    other and all of the node, in nodes of two blocks each.
+    """
+    large = large.select("doc_id", "node").distinct().join(sketches.select("doc_id", "tokens"), "doc_id")
+    first = F.min(F.struct("doc_id", "tokens")).alias("first")
+    agree = F.size(F.filter(F.zip_with("tokens", "first.tokens", lambda x, y: x == y), lambda same: same))
+    large = stored(large, "large-nodes")
+    judged = stored(
+        large.join(large.groupBy("node").agg(first), "node").select(
+            "doc_id", "node", F.col("first.doc_id").alias("first"), (agree >= least * TOKENS).alias("like")
+        ),
+        "judged-nodes",
+    )
+    blocks = lambda rows: F.ceil(F.count_if(rows) / node_size).cast("int")
+    unlike = judged.groupBy("node").agg(blocks(F.col("like")).alias("near"), blocks(~F.col("like")).alias("far")).where("far > 0")
+    place = F.xxhash64("doc_id")
+    own = F.when(F.col("like"), F.pmod(place, "near")).otherwise(F.col("near") + F.pmod(place, "far")).cast("int")
+    others = F.sequence(F.when(F.col("like"), F.col("near")).otherwise(0), F.col("near") + F.col("far") - 1)
+    rest = judged.join(unlike, "node").select("doc_id", "node", own.alias("own"), F.explode(others).alias("other"))
+    links = judged.where("like AND doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    return rest.select("doc_id", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node")), links.distinct()
 
 
 def _ends(shared: DataFrame, texts: DataFrame, trees: int, node_size: int, depth: int) -> DataFrame:
@@ -259,20 +290,44 @@ def _ends(shared: DataFrame, texts: DataFrame, trees: int, node_size: int, depth
     paths = stored(
         maybe_in(texts, "doc_id", key_filter(deeper, "doc_id"))
         .join(deeper, "doc_id")
-        .mapInArrow(_paths(trees, depth), "doc_id long, tree int, nodes array<long>")
-        .select("doc_id", "tree", F.posexplode("nodes").alias("level", "node")),
+        .mapInArrow(_paths(trees, depth), "doc_id long, tree int, nodes array<long>"),
         "paths",
     )
-    sizes = stored(paths.groupBy("node").agg(F.count(F.lit(1)).alias("size")), "path-sizes")
-    # The first small enough node on a document's path, or the deepest.
-    settled = F.when(F.col("size") <= node_size, F.col("level")).otherwise(depth)
-    return (
-        paths.join(sizes, "node")
-        .groupBy("doc_id", "tree")
-        .agg(F.min(F.struct(settled.alias("rank"), -F.col("level"), "node", "size")).alias("end"))
-        .select("doc_id", "end.node", "end.size")
-        .where("size > 1")
+    sizes = paths.select(F.explode("nodes").alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("size"))
+    large = texts.sparkSession.sparkContext.broadcast(_marked(sizes.where(F.col("size") > node_size)))
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                nodes = batch.column("nodes").flatten().to_numpy().reshape(len(batch), -1)
+                place = nodes & (PLACES - 1)
+                goes_on = (large.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1
+                # The first small enough node on a document's path, or the deepest.
+                goes_on[:, -1] = 0
+                end = nodes[np.arange(len(nodes)), goes_on.argmin(1)]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(end)], ["doc_id", "node"])
+
+    ends = stored(paths.mapInArrow(settle, "doc_id long, node long"), "settled")
+    crowded = ends.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return ends.join(crowded, "node").select("doc_id", "node", "size")
+
+
+#: Places of the bitmap that marks nodes, 8 MB in all.
+PLACES = 1 << 26
+
+
+def _marked(nodes: DataFrame) -> np.ndarray:
+    """A bitmap of nodes by their lowest bits. One marked in error is split once more, for all its documents alike."""
+    place = F.pmod("node", F.lit(PLACES))
+    parts = (
+        nodes.select(F.floor(place / BITMAP_BITS).alias("part"), (place % BITMAP_BITS).alias("place"))
+        .groupBy("part")
+        .agg(F.bitmap_construct_agg("place").alias("bits"))
     )
+    marked = np.zeros((PLACES // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for row in parts.toLocalIterator():
+        marked[row.part] = np.frombuffer(row.bits, np.uint8)
+    return marked.ravel()
 
 
 def near_components(
@@ -305,17 +360,18 @@ def near_components(
 
     share = percent / 100
     trees, depth = forest_shape(share, recall, depth)
-    nodes = stored(nodes_of(leaders, texts, trees, node_size, depth), "final-nodes")
-    tasks = tasks_for(spark)
     # Three standard deviations of the estimate below the threshold.
     least = share - 3 * (share * (1 - share) / TOKENS) ** 0.5
+    nodes, like_first = nodes_of(leaders, texts, trees, node_size, depth, least)
+    nodes = stored(nodes, "final-nodes")
+    tasks = tasks_for(spark)
     guesses = (
         nodes.join(leaders.select("doc_id", "tokens"), "doc_id")
         .repartition(tasks, "node")
         .sortWithinPartitions("node")
         .mapInArrow(_alike(least), "a long, b long")
     )
-    clusters = connected_components(guesses)
+    clusters = connected_components(guesses.unionByName(like_first))
     weights = (
         clusters.join(leaders.select(F.col("doc_id").alias("member"), "n_shingles"), "member")
         .groupBy("root")

@@ -13,7 +13,7 @@ from linkrank.llm.exact_dedup import decode_sorted, encode_sorted, exact_groups,
 from linkrank.llm.language_model import language_scores
 from linkrank.llm.line_dedup import dedup_lines
 from linkrank.llm.mixing import mix, mixed_documents
-from linkrank.llm.near_dedup import forest_shape, near_components, without_near_copies
+from linkrank.llm.near_dedup import _sketch, forest_shape, near_components, nodes_of, without_near_copies
 from linkrank.llm.neighbours import nearest_neighbours
 from linkrank.llm.quality import fit_forest, score_quality, train_quality
 from linkrank.llm.tables import doc_fold
@@ -150,6 +150,19 @@ def test_pairs_are_found_in_a_large_family(spark):
     assert all(r.component_id == r.doc_id for r in got if r.doc_id % 2 == 0)
 
 
+def test_rows_of_a_large_family_grow_with_its_size(spark):
+    # Made up: copies of one text, each with a word of its own.
+    def rows(size):
+        family = [(k, " ".join([f"v{j}" for j in range(300)] + [f"own{k}"])) for k in range(size)]
+        frame = spark.createDataFrame(family, "doc_id long, text string")
+        sketches = frame.mapInArrow(_sketch, "doc_id long, n_shingles long, digest binary, tokens array<int>")
+        nodes, links = nodes_of(sketches, frame, trees=4, node_size=5, depth=3, least=0.6)
+        assert links.select("a").distinct().count() == size - 1
+        return nodes.count() + links.count()
+
+    assert rows(400) <= 2.5 * rows(200)
+
+
 def test_there_are_as_many_trees_as_the_recall_takes():
     for share in (0.5, 0.8, 0.85, 0.99, 1.0):
         trees, depth = forest_shape(share, 0.99, 12)
