@@ -20,15 +20,18 @@ def _least_ends(links: DataFrame, pages: DataFrame) -> DataFrame:
     Values travel one link a step and then jump: what reaches a page's ``up``
     reaches the page as well. Numbers are unrelated to links, so the
     distance covered about doubles with each step, however long a path is.
+    Joins are merge joins at any size: small tables broadcast in every step
+    would add up to far more on the driver than one of them holds.
     """
+    links = links.hint("merge")
     ends = stored(pages.select("id", F.col("id").alias("up"), F.col("id").alias("down")), "reach")
     seen = None
     while True:
         from_a = links.join(ends.select(F.col("id").alias("a"), "up"), "a").select(F.col("b").alias("id"), "up", F.lit(None).cast("long").alias("down"))
         from_b = links.join(ends.select(F.col("id").alias("b"), "down"), "b").select(F.col("a").alias("id"), F.lit(None).cast("long").alias("up"), "down")
         step = ends.unionByName(from_a).unionByName(from_b).groupBy("id").agg(F.min("up").alias("up"), F.min("down").alias("down"))
-        above = ends.select(F.col("id").alias("up"), F.col("up").alias("further_up"))
-        below = ends.select(F.col("id").alias("down"), F.col("down").alias("further_down"))
+        above = ends.select(F.col("id").alias("up"), F.col("up").alias("further_up")).hint("merge")
+        below = ends.select(F.col("id").alias("down"), F.col("down").alias("further_down")).hint("merge")
         jumped = step.join(above, "up").join(below, "down").select(
             "id", F.least("up", "further_up").alias("up"), F.least("down", "further_down").alias("down")
         )
@@ -55,8 +58,8 @@ def mutual_reach_groups(graph: NumberedGraph) -> DataFrame:
         groups.append(ends.where("up = down").select("id", F.col("up").alias("root")))
         open_ends = ends.where("up != down")
         links = stored(
-            links.join(open_ends.select(F.col("id").alias("a"), "up", "down"), "a")
-            .join(open_ends.select(F.col("id").alias("b"), F.col("up").alias("up_b"), F.col("down").alias("down_b")), "b")
+            links.join(open_ends.select(F.col("id").alias("a"), "up", "down").hint("merge"), "a")
+            .join(open_ends.select(F.col("id").alias("b"), F.col("up").alias("up_b"), F.col("down").alias("down_b")).hint("merge"), "b")
             .where("up = up_b AND down = down_b")
             .select("a", "b"),
             "open-links",

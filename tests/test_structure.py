@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.operators import structure
 from linkrank.operators.numbered import both_ways, number_pages
 from linkrank.operators.structure import core_numbers, degree_ordered, mutual_reach_groups, neighbour_triangles, wedges
 
@@ -81,6 +82,20 @@ def test_turning_links_around_leaves_groups(spark):
     assert expected_groups(links) == {tuple(r) for r in mutual_reach_groups(number_pages(pages_frame(spark, turned))).collect()}
 
 
+def test_steps_of_mutual_reach_broadcast_nothing(spark, monkeypatch):
+    plans, keep = [], structure.stored
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, name)
+
+    graph = number_pages(pages_frame(spark, {"A": ["B"], "B": ["A", "C"], "C": []}))
+    monkeypatch.setattr(structure, "stored", stored)
+    mutual_reach_groups(graph)
+    joins = [p for p in plans[:-1] if "Join" in p]
+    assert joins and not any("Broadcast" in p for p in joins)
+
+
 def test_triangles_equal_plain_python(spark):
     links = random_links(4, 40, 5)
     near = neighbours_of(links)
