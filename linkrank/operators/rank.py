@@ -131,8 +131,44 @@ def prepare_graph(
     return RankGraph(titles, edges, parts, pages)
 
 
-def receive(graph: RankGraph, ranks: DataFrame) -> DataFrame:
-    """``(title, inbound)``: what each page receives when ``ranks`` are sent along the links."""
+def number_graph(pages: DataFrame, partitions: int | None = None) -> tuple[RankGraph, DataFrame]:
+    """The prepared graph with a number in place of every title, and ``(number, title)``.
+
+    For jobs of many rounds: what pages hand on and what each round keeps is
+    then short, whatever the titles are. ``title``, ``src`` and ``dst`` of the
+    graph hold numbers; :func:`with_titles` names the pages again.
+    """
+    parts = partitions or default_partitions(pages.sparkSession)
+    # Spread by a hash first, so that no task gets more pages than others.
+    placed = pages.select("title", "links").repartition(parts, "title")
+    pages = stored(placed.select(F.monotonically_increasing_id().alias("number"), "title", "links"), "numbered-pages")
+    names = pages.select("number", "title")
+    links = link_edges(pages.select(F.col("number").alias("title"), "links"))
+    found = links.join(names, F.col("dst") == F.col("title")).select("src", F.col("number").alias("dst"), "out_degree")
+    # Partitioned by its source alone, a link's repeats are counted where they lie.
+    edges = stored(found, "numbered-links").repartition(parts, "src").groupBy("src", "dst", "out_degree")
+    edges = edges.agg(F.count(F.lit(1)).cast("int").alias("multiplicity")).sortWithinPartitions("src")
+    titles = names.select(F.col("number").alias("title")).repartition(parts, "title").sortWithinPartitions("title")
+    return RankGraph(materialize(titles), materialize(edges), parts, pages.select("title", "links")), names
+
+
+def with_numbers(ranks: DataFrame, names: DataFrame) -> DataFrame:
+    """Rows of pages with the page's number as their ``title``."""
+    others = [c for c in ranks.columns if c != "title"]
+    return ranks.join(names, "title").select(F.col("number").alias("title"), *others)
+
+
+def with_titles(ranks: DataFrame, names: DataFrame) -> DataFrame:
+    """Rows of numbered pages with the page's name as their ``title`` again."""
+    others = [c for c in ranks.columns if c != "title"]
+    return ranks.withColumnRenamed("title", "number").join(names, "number").select("title", *others)
+
+
+def receive(graph: RankGraph, ranks: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+    """``(title, inbound)``: what each page receives when ``ranks`` are sent along the links.
+
+    ``pages`` may stand in for the graph's titles, to keep columns of its own; it must hold every title.
+    """
     # Both sides are hash-partitioned and sorted on the key: a merge join
     # needs no exchange and no sort, while broadcasting would ship every
     # edge to every task in every round.
@@ -141,7 +177,7 @@ def receive(graph: RankGraph, ranks: DataFrame) -> DataFrame:
         edges["dst"],
         ((ranks["rank"] / edges["out_degree"]) * edges["multiplicity"]).alias("contribution"),
     )
-    return attach_inbound(graph.titles, inbound_sums(sent))
+    return attach_inbound(graph.titles if pages is None else pages, inbound_sums(sent))
 
 
 def spread(graph: RankGraph, ranks: DataFrame, damping: float) -> DataFrame:
@@ -211,6 +247,15 @@ def rank_records(
     return ranks, graph
 
 
+def rank_by_number(records: DataFrame, n: int, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+    """What :func:`rank_records` returns as ranks, with rounds over the numbered graph."""
+    graph, names = number_graph(collapse_duplicate_titles(records))
+    ranks = materialize(with_numbers(first_round(records, n, names.select("title"), damping), names))
+    for _, ranks in iterate(graph, ranks, damping, range(2, iterations + 1)):
+        pass
+    return with_titles(ranks, names)
+
+
 def continue_ranks(
     pages: DataFrame,
     ranks: DataFrame,

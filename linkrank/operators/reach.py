@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import edge_multiplicity
 from linkrank.operators.numbered import NumberedGraph
-from linkrank.operators.rank import RankGraph, base_of, receive
+from linkrank.operators.rank import RankGraph, base_of, number_graph, receive
 from linkrank.session import materialize, stored
 
 
@@ -86,15 +85,15 @@ def hubs_and_authorities(pages: DataFrame, rounds: int = 10) -> DataFrame:
     repeated links count each time. The squares of either score sum to 1 over
     all pages. ``pages`` are collapsed ``(title, links)``.
     """
-    pages = stored(pages, "pages")
-    edges = stored(edge_multiplicity(pages).select("src", "dst", "multiplicity"), "edges")
-    hubs = pages.select(F.col("title").alias("src"), F.lit(1.0).alias("hub"))
+    graph, names = number_graph(pages)
+    edges = stored(graph.edges.select("src", "dst", "multiplicity"), "edges")
+    hubs = names.select(F.col("number").alias("src"), F.lit(1.0).alias("hub"))
     for _ in range(rounds):
         sent = edges.join(hubs, "src").groupBy("dst").agg(F.sum(F.col("hub") * F.col("multiplicity")).alias("authority"))
         authorities = _scaled(sent, "authority")
         back = edges.join(authorities, "dst").groupBy("src").agg(F.sum(F.col("authority") * F.col("multiplicity")).alias("hub"))
         hubs = _scaled(back, "hub")
-    scored = pages.join(hubs, F.col("title") == F.col("src"), "left").join(authorities, F.col("title") == F.col("dst"), "left")
+    scored = names.join(hubs, F.col("number") == F.col("src"), "left").join(authorities, F.col("number") == F.col("dst"), "left")
     return scored.select("title", F.coalesce("hub", F.lit(0.0)).alias("hub"), F.coalesce("authority", F.lit(0.0)).alias("authority"))
 
 

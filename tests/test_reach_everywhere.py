@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from linkrank.operators import reach
 from linkrank.operators.numbered import number_pages
 from linkrank.operators.reach import hubs_and_authorities, pages_within_clicks
 from test_structure import pages_frame, random_links
@@ -47,3 +48,10 @@ def scores_by_hand(links, rounds):
 def test_scores_equal_plain_python(spark, links):
     got = {r.title: (r.hub, r.authority) for r in hubs_and_authorities(pages_frame(spark, links)).collect()}
     assert got == scores_by_hand(links, 10)
+
+
+def test_hub_scores_move_under_numbers(spark, monkeypatch):
+    moved, keep = [], reach.stored
+    monkeypatch.setattr(reach, "stored", lambda df, name: moved.append(dict(df.dtypes)) or keep(df, name))
+    hubs_and_authorities(pages_frame(spark, {"A": ["B"], "B": ["A"]}), rounds=1)
+    assert moved and not any("string" in types.values() for types in moved)
