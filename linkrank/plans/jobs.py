@@ -20,12 +20,18 @@ from linkrank.operators.pages import join_page_lines as whole_pages
 from linkrank.operators.rank import (
     base_of,
     continue_ranks,
+    damped_ranks,
     first_round,
     init_ranks,
     initial_rank,
+    number_graph,
     prepare_graph,
+    rank_by_number,
     rank_records,
+    receive,
     spread,
+    with_numbers,
+    with_titles,
 )
 from linkrank.operators.redirects import follow_links, redirect_pages
 from linkrank.session import materialize, stored
@@ -385,20 +391,17 @@ def _settle(
 
     ``ranks`` are the checkpointed ranks after round ``k`` and ``previous``
     the ranks before it. Every round is checkpointed, so each plan is one
-    round deep and a run survives lost executors. The largest change is a
-    second, light pass joining the two checkpoints on their common title
-    partitioning (no rows move); only that one number reaches the driver.
-    The comparison is kept out of the checkpointed plan on purpose: a
-    checkpoint inherits its plan's size estimate, and feeding a join of two
-    rounds into the next round would square that estimate every round.
+    round deep and a run survives lost executors. A round keeps each page's
+    rank of the round before beside the new one, so that the largest change
+    takes no join; only that one number reaches the driver.
     """
-    while True:
-        change = _round_change(ranks, previous).agg(F.max("change")).first()[0]
-        if change is None or change < tolerance or k >= max_rounds:
-            return ranks, k
-        previous = ranks
+    change = _round_change(ranks, previous).agg(F.max("change")).first()[0]
+    while change is not None and change >= tolerance and k < max_rounds:
         k += 1
-        ranks = materialize(spread(graph, ranks, damping))
+        before = ranks.select("title", F.col("rank").alias("previous"))
+        ranks = materialize(damped_ranks(receive(graph, ranks, before), damping))
+        change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("previous")))).first()[0]
+    return ranks.select("title", "rank"), k
 
 
 def rank_to_convergence(
@@ -418,11 +421,11 @@ def rank_to_convergence(
     lines = dump_lines_of(spark, source)
     n = page_count(lines)
     records = stored(build_link_graph(lines), "records")
-    graph = prepare_graph(collapse_duplicate_titles(records), partitions)
+    graph, names = number_graph(collapse_duplicate_titles(records), partitions)
     start = graph.titles.select("title", F.lit(initial_rank(n)).alias("rank"))
-    ranks = materialize(first_round(records, n, graph.titles, damping))
+    ranks = materialize(with_numbers(first_round(records, n, names.select("title"), damping), names))
     ranks, k = _settle(graph, start, ranks, 1, damping, tolerance, max_rounds)
-    return ranks.select("title", "rank", F.lit(k).cast("int").alias("rounds"))
+    return with_titles(ranks, names).select("title", "rank", F.lit(k).cast("int").alias("rounds"))
 
 
 def rank_later_dump(

@@ -115,6 +115,24 @@ def test_warm_start_reaches_the_same_fixed_point(spark, dump, out_dir):
         assert r["rank"] == pytest.approx(cold[r["title"]], abs=1e-7)
 
 
+@pytest.mark.parametrize("job", ["rank_to_convergence"])
+def test_settling_rounds_move_numbers_for_titles(spark, dump, out_dir, monkeypatch, job):
+    seen, settle = [], J._settle
+
+    def watched(graph, previous, ranks, *rest):
+        seen.append({t for frame in (graph.edges, graph.titles, previous, ranks) for _, t in frame.dtypes})
+        return settle(graph, previous, ranks, *rest)
+
+    monkeypatch.setattr(J, "_settle", watched)
+    saved = os.path.join(out_dir, "saved")
+    row = [("A", 0.5, ["B"], 6)]
+    spark.createDataFrame(row, "title STRING, rank DOUBLE, links ARRAY<STRING>, round INT").write.parquet(saved)
+    others = {"rank_later_dump": [dump], "warm_start_ranks": [saved]}.get(job, [])
+    rows = getattr(J, job)(spark, dump, *others).collect()
+    assert {r["title"] for r in rows} == {"A", "B", "C", "D", "E\tTab", "F"}
+    assert seen and "string" not in seen[0]
+
+
 def test_resume_from_saved_state_runs_the_remaining_rounds(spark, out_dir):
     saved = os.path.join(out_dir, "saved")
     rows = [("A", 0.5, ["B", "Gone"], 7), ("B", 0.2, ["A"], 7), ("B", 0.2, ["A"], 7), ("C", 0.15, [], 7)]
