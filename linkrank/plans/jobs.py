@@ -446,16 +446,16 @@ def rank_later_dump(
     """
     old_lines = dump_lines_of(spark, earlier)
     old_records = stored(build_link_graph(old_lines), "records")
-    old, _ = rank_records(old_records, page_count(old_lines), damping=damping)
+    old = rank_by_number(old_records, page_count(old_lines), damping=damping)
     new_lines = dump_lines_of(spark, later)
-    graph = prepare_graph(collapse_duplicate_titles(build_link_graph(new_lines)))
-    known = graph.titles.join(old.withColumnRenamed("rank", "previous_rank"), "title", "left")
-    known = stored(known.select("title", "previous_rank"), "previous-ranks")
+    graph, names = number_graph(collapse_duplicate_titles(build_link_graph(new_lines)))
+    known = names.join(old.withColumnRenamed("rank", "previous_rank"), "title", "left")
+    known = stored(known.select(F.col("number").alias("title"), "previous_rank"), "previous-ranks")
     start = materialize(known.select("title", F.coalesce("previous_rank", F.lit(base_of(damping))).alias("rank")))
     ranks = materialize(spread(graph, start, damping))
     tolerance = relative_error * base_of(damping)
     ranks, _ = _settle(graph, start, ranks, 1, damping, tolerance, max_rounds)
-    return ranks.join(known, "title").select("title", "rank", "previous_rank")
+    return with_titles(ranks.join(known, "title"), names).select("title", "rank", "previous_rank")
 
 
 def rank_clean_links(
