@@ -499,11 +499,11 @@ def warm_start_ranks(
     lines = dump_lines_of(spark, source)
     n = page_count(lines)
     records = stored(build_link_graph(lines), "records")
-    graph = prepare_graph(collapse_duplicate_titles(records), partitions)
+    graph, names = number_graph(collapse_duplicate_titles(records), partitions)
     saved, _ = checked_saved_state(spark, previous_state_paths)
     saved = saved.select("title", F.col("rank").alias("saved"))
-    start = graph.titles.join(saved, "title", "left").select(
-        "title",
+    start = names.join(saved, "title", "left").select(
+        F.col("number").alias("title"),
         F.coalesce("saved", F.lit(initial_rank(n))).alias("rank"),
         F.col("saved").isNotNull().alias("warm"),
     )
@@ -511,6 +511,6 @@ def warm_start_ranks(
     start_ranks = start.select("title", "rank")
     ranks = materialize(spread(graph, start_ranks, damping))
     ranks, k = _settle(graph, start_ranks, ranks, 1, damping, tolerance, max_rounds)
-    return ranks.join(start.select("title", "warm"), "title").select(
+    return with_titles(ranks.join(start.select("title", "warm"), "title"), names).select(
         "title", "rank", F.lit(k).cast("int").alias("rounds"), "warm"
     )

@@ -115,7 +115,7 @@ def test_warm_start_reaches_the_same_fixed_point(spark, dump, out_dir):
         assert r["rank"] == pytest.approx(cold[r["title"]], abs=1e-7)
 
 
-@pytest.mark.parametrize("job", ["rank_to_convergence", "rank_later_dump"])
+@pytest.mark.parametrize("job", ["rank_to_convergence", "rank_later_dump", "warm_start_ranks"])
 def test_settling_rounds_move_numbers_for_titles(spark, dump, out_dir, monkeypatch, job):
     seen, settle = [], J._settle
 
