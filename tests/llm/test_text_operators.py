@@ -10,7 +10,7 @@ from linkrank.llm.bpe import WordBpe, encode_documents, tokenizer_file
 from linkrank.llm.chat import format_chats, parse_chats
 from linkrank.llm.components import connected_components
 from linkrank.llm.exact_dedup import decode_sorted, encode_sorted, exact_groups, without_copies
-from linkrank.llm.language_model import language_scores
+from linkrank.llm.language_model import language_scores, most_frequent
 from linkrank.llm.line_dedup import dedup_lines
 from linkrank.llm.mixing import mix, mixed_documents
 from linkrank.llm.near_dedup import _sketch, forest_shape, near_components, nodes_of, without_near_copies
@@ -217,6 +217,16 @@ def test_language_scores_prefer_what_was_learnt(spark):
     assert got[0].score / 61 > -1.5
 
 
+def test_the_most_frequent_words_are_chosen_from_few(spark):
+    rows = [(f"w{k:03}".encode(), 1 + k // 10) for k in range(200)]
+    words = spark.createDataFrame(rows, "word binary, n long").repartition(8)
+    for size in (1, 15, 200, 500):
+        found = most_frequent(words, size)
+        assert [tuple(r) for r in found.collect()] == sorted(rows, key=lambda r: (-r[1], r[0]))[:size]
+    # What is sorted are the words as frequent as the last one taken, or more so.
+    assert "(n#" in (plan := most_frequent(words, 15)._jdf.queryExecution().optimizedPlan().toString()) and ">= 19)" in plan
+
+
 def test_context_counts_where_it_says_more_than_word_counts(spark):
     # Made up: each text repeats one word, which only what came before can tell.
     texts = [(k, " ".join([WORDS[k % 12] + WORDS[k // 12]] * 60)) for k in range(144)] * 2
