@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linkrank.llm.bpe import WordBpe, encode_documents, tokenizer_file
@@ -236,6 +237,21 @@ def test_context_counts_where_it_says_more_than_word_counts(spark):
     assert each > -1, each
 
 
+def test_language_scores_learn_from_every_text(spark):
+    # Made up: only the 190 texts whose ids come last by hash say each word twice, around "echo".
+    rng = np.random.default_rng(6)
+    ids = [r.id for r in spark.range(1400).orderBy(F.xxhash64("id")).collect()]
+    rows = []
+    for place, doc_id in enumerate(ids):
+        words = [f"noun{k}" for k in rng.integers(0, 400, 30)]
+        rows.append((doc_id, " ".join(f"{w} echo {w}" if place >= 1210 else w for w in words)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = language_scores(frame, doc_fold("doc_id", 7) == 2, tokenizer_file("byte_bpe_50k.json")).where("held_out")
+    each = [r.score / r.n_tokens for r in scores.collect() if r.doc_id in set(ids[1210:])]
+    # Counts alone, even of these texts only, come to -2.0 a word.
+    assert np.mean(each) > -1.8, np.mean(each)
+
+
 @pytest.mark.parametrize(
     "run",
     [
